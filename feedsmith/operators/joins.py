@@ -1,0 +1,17 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast without a shuffle.  Metadata sides
+# (one row per file, per page, per month) stay far below it; a larger side is
+# joined by shuffle and adaptive execution splits skewed partitions.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast only when counting it proves it small."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.config import DEFAULT_PROCESSOR, ProcessorConfig, Rule
 from feedsmith.functions.values import has_edge_white_space
-from feedsmith.operators import ingest, quality
+from feedsmith.operators import ingest, profiling, quality
 from feedsmith.session import new_work_dir
 from feedsmith.sources.sinks import run_stamp, write_file_errors, write_quarantine
 from feedsmith.sources.tables import FeedTables
@@ -198,3 +198,25 @@ def process_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole processing job; reports go to a fresh folder under the shared folder."""
     result = process_landed_files_job(spark, tables_dir, new_work_dir(spark, "process"))
     return result.clean.select(*CLEAN_COLUMNS)
+
+
+def approx_distinct_items_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_items_per_month(FeedRun(spark, tables_dir).staged)
+
+
+def approx_distinct_keys_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_keys_per_file(FeedRun(spark, tables_dir).staged)
+
+
+def cross_file_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.cross_file_conflicts(FeedRun(spark, tables_dir).tagged)
+
+
+def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = FeedRun(spark, tables_dir)
+    return profiling.late_rows_by_file(run.tagged, run.tables.landed_files, run.errors)
+
+
+def quarantine_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = FeedRun(spark, tables_dir)
+    return profiling.quarantine_rate_by_file(run.tagged, run.duplicates)

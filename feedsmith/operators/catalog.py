@@ -208,8 +208,11 @@ def pick_archive_members(members: DataFrame, ledger: DataFrame, landed: DataFram
     held = (ledger.select("file_name")
             .unionByName(landed.filter(F.col("archive_path").isNull()).select("file_name"))
             .distinct().select(F.col("file_name").alias("member_name"), F.lit(True).alias("held")))
-    first = m.groupBy("member_name").agg(F.min(F.struct("archive_path", "member_pos")).alias("first"))
-    is_first = (F.col("first.archive_path") == F.col("archive_path")) & (F.col("first.member_pos") == F.col("member_pos"))
+    # Members without a recorded position sort after those with one.
+    order = F.struct("archive_path", F.col("member_pos").isNull().alias("no_pos"), "member_pos")
+    first = m.groupBy("member_name").agg(F.min(order).alias("first"))
+    is_first = (F.col("first.archive_path").eqNullSafe(F.col("archive_path"))
+                & F.col("first.member_pos").eqNullSafe(F.col("member_pos")))
     action = (F.when(F.lower("member_name").endswith(".zip"), F.lit("skip_nested"))
               .when(F.coalesce("held", F.lit(False)), F.lit("skip_known"))
               .when(is_first, F.lit("extract"))

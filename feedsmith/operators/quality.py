@@ -109,18 +109,20 @@ def problem_counts(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def processing_summary(files: DataFrame, errors: DataFrame, tagged: DataFrame,
-                       clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+def processing_summary(files: DataFrame, errors: DataFrame, tagged: DataFrame, first: DataFrame) -> DataFrame:
     """Files seen, succeeded and failed; lines read, retained and quarantined.
 
-    The five inputs are reduced to labels and counted in one aggregation.
+    Every valid line that is not the first of its key is a duplicate, so the
+    clean rows are the distinct valid keys and the quarantine is the rejected
+    lines plus (valid lines - distinct valid keys).  The inputs are reduced to
+    labels and counted in one aggregation over one reading of the lines.
     """
     parts = (
         files.select(F.lit("seen").alias("k"))
         .unionByName(errors.select(F.lit("failed").alias("k")))
-        .unionByName(tagged.select(F.lit("read").alias("k")))
-        .unionByName(clean.select(F.lit("retained").alias("k")))
-        .unionByName(quarantine.select(F.lit("quarantined").alias("k")))
+        .unionByName(tagged.select(F.when(F.col("reason").isNull(), F.lit("valid"))
+                                   .otherwise(F.lit("rejected")).alias("k")))
+        .unionByName(first.select(F.lit("kept").alias("k")))
     )
 
     def n(label: str):
@@ -130,9 +132,9 @@ def processing_summary(files: DataFrame, errors: DataFrame, tagged: DataFrame,
         n("seen").alias("files_seen"),
         (n("seen") - n("failed")).alias("files_succeeded"),
         n("failed").alias("files_failed"),
-        n("read").alias("rows_read"),
-        n("retained").alias("rows_retained"),
-        n("quarantined").alias("rows_quarantined"),
+        (n("valid") + n("rejected")).alias("rows_read"),
+        n("kept").alias("rows_retained"),
+        (n("rejected") + n("valid") - n("kept")).alias("rows_quarantined"),
     )
 
 

@@ -28,11 +28,14 @@ class FeedRun:
     """Lazy stage DataFrames of one processing run."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, cfg: ProcessorConfig = DEFAULT_PROCESSOR,
-                 tagged: DataFrame | None = None):
+                 tagged: DataFrame | None = None, materialize: bool = False):
+        """`materialize` writes the tagged lines once to the shared work folder,
+        for queries that read them several times."""
         self.spark = spark
         self.tables = FeedTables(spark, tables_dir)
         self.cfg = cfg
         self._tagged = tagged
+        self._materialize = materialize
 
     @cached_property
     def files(self) -> DataFrame:
@@ -54,7 +57,12 @@ class FeedRun:
     def tagged(self) -> DataFrame:
         if self._tagged is not None:
             return self._tagged
-        return quality.tag_rows(self.staged, self.cfg)
+        tagged = quality.tag_rows(self.staged, self.cfg)
+        if not self._materialize:
+            return tagged
+        path = new_work_dir(self.spark, "tagged-lines")
+        tagged.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def first(self) -> DataFrame:
@@ -74,7 +82,7 @@ class FeedRun:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return quality.processing_summary(self.files, self.errors, self.tagged, self.clean, self.quarantine)
+        return quality.processing_summary(self.files, self.errors, self.tagged, self.first)
 
 
 @dataclass
@@ -141,7 +149,7 @@ def rule_failure_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedRun(spark, tables_dir).duplicates.select(
+    return FeedRun(spark, tables_dir, materialize=True).duplicates.select(
         "source_file", "row_num", "date", "item_id", "kept_file", "kept_row_num", "same_values")
 
 
@@ -150,16 +158,16 @@ def clean_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedRun(spark, tables_dir).quarantine.select(
+    return FeedRun(spark, tables_dir, materialize=True).quarantine.select(
         "source_file", "row_num", "reason", "date", "item_id", "item_desc", "item_index")
 
 
 def problem_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.problem_counts(FeedRun(spark, tables_dir).quarantine)
+    return quality.problem_counts(FeedRun(spark, tables_dir, materialize=True).quarantine)
 
 
 def processing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedRun(spark, tables_dir).summary
+    return FeedRun(spark, tables_dir, materialize=True).summary
 
 
 def entry_clean_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +192,7 @@ EXTRA_RULES = (
 def validate_with_custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules are configuration: the defaults plus two more, then keep-first."""
     cfg = DEFAULT_PROCESSOR.with_rules(*EXTRA_RULES)
-    run = FeedRun(spark, tables_dir, cfg)
+    run = FeedRun(spark, tables_dir, cfg, materialize=True)
     tagged = run.tagged.filter(~F.col("malformed"))
     dups = run.duplicates.select("source_file", "row_num", F.lit(True).alias("dup"))
     return (
@@ -218,5 +226,5 @@ def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = FeedRun(spark, tables_dir)
+    run = FeedRun(spark, tables_dir, materialize=True)
     return profiling.quarantine_rate_by_file(run.tagged, run.duplicates)

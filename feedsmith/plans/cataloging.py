@@ -245,3 +245,10 @@ def rerun_catalog_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     second = CatalogRun(spark, tables_dir, ledger=ledger)
     return second.decisions.filter(F.col("action").startswith("take")).select(
         C.RUN, "link_seq", "file_name", "action")
+
+
+def parse_anchors_any_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors of every stored page as a forgiving HTML parser reads them."""
+    from feedsmith.sources.markup import extract_anchors_forgiving
+
+    return extract_anchors_forgiving(FeedTables(spark, tables_dir).release_pages)

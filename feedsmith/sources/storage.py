@@ -52,3 +52,14 @@ class Storage:
             return "\n".join(lines)
         finally:
             stream.close()
+
+    def list_files(self, path: str) -> list[str]:
+        """Every file below a folder, hidden names included."""
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        it = fs.listFiles(p, True)
+        out = []
+        while it.hasNext():
+            out.append(str(it.next().getPath().toString()))
+        return out

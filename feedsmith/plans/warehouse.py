@@ -194,16 +194,17 @@ class IndexWarehouse:
             raise LoadRefused("batch measurements name items missing from the entity table")
         hook("checked")
 
+        # The touched months are bounded by the calendar, so broadcasting them
+        # is safe; the semi join prunes the measurement table to those months
+        # (dynamic partition pruning), for the counts and for the merge.
+        months = F.broadcast(meas.select(m.date_column).distinct())
+        old = current_m.join(months, m.date_column, "left_semi")
         e_counts = W.load_counts(current_e, ents, id_keys, W.entity_changed(m)).first()
-        m_counts = W.load_counts(current_m, meas, m_keys, W.measurement_changed(m)).first()
+        m_counts = W.load_counts(old, meas, m_keys, W.measurement_changed(m)).first()
 
         self._write_entities(entities_after, load_id)
         hook("entities")
 
-        # The touched months are bounded by the calendar, so broadcasting them
-        # is safe; the semi join then prunes the measurement table's partitions.
-        months = F.broadcast(meas.select(m.date_column).distinct())
-        old = current_m.join(months, m.date_column, "left_semi")
         merged = W.upsert_frame(old, meas, m_keys)
         staged = f"{self.loads_dir}/{load_id}/measurements"
         (merged.repartitionByRange(m.date_column, m.id_column)

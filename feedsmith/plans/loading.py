@@ -24,12 +24,18 @@ class Batch:
     """The batch of one processing run and the stored tables it is loaded into."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, model: TableModel = DEFAULT_TABLES,
-                 run: FeedRun | None = None):
+                 run: FeedRun | None = None, materialize: bool = False):
+        """`materialize` writes the clean rows once to the shared work folder, for
+        loads, which derive both tables from them and act on them several times."""
         self.spark = spark
         self.model = model
         self.tables = FeedTables(spark, tables_dir)
         self.run = run or FeedRun(spark, tables_dir)
         self.clean = self.run.clean
+        if materialize:
+            path = new_work_dir(spark, "clean-rows")
+            self.clean.write.parquet(path)
+            self.clean = spark.read.parquet(path)
         self.items = W.batch_entities(self.clean, model)
         self.measurements = W.batch_measurements(self.clean, model)
 
@@ -128,19 +134,19 @@ def ensure_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     return b.warehouse().load(b.items, b.measurements).summary
 
 
 def upsert_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     wh = b.warehouse()
     wh.load(b.items, b.measurements)
     return wh.entities()
 
 
 def upsert_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     wh = b.warehouse()
     wh.load(b.items, b.measurements)
     return wh.measurements()
@@ -148,7 +154,7 @@ def upsert_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recreate_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop and recreate both tables empty (measurements first), then load."""
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     wh = b.warehouse()
     wh.ensure_tables(force_recreate=True)
     wh.load(b.items, b.measurements)
@@ -161,7 +167,7 @@ class _StopAfter(RuntimeError):
 
 def restart_load_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A load that stops after the entity write, then a rerun of the same batch."""
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     wh = b.warehouse()
 
     def stop(stage: str) -> None:
@@ -190,7 +196,7 @@ CUSTOM_MODEL = TableModel(
 def load_custom_table_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load into empty tables with extra typed entity and measurement columns."""
     run = FeedRun(spark, tables_dir, DEFAULT_PROCESSOR.with_columns(*CUSTOM_COLUMNS))
-    b = Batch(spark, tables_dir, CUSTOM_MODEL, run=run)
+    b = Batch(spark, tables_dir, CUSTOM_MODEL, run=run, materialize=True)
     wh = b.warehouse(adopt=False)
     wh.load(b.items, b.measurements)
     return wh.measurements()

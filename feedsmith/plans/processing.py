@@ -100,17 +100,25 @@ def process_landed_files_job(spark: SparkSession, tables_dir: str, output_dir: s
                              cfg: ProcessorConfig = DEFAULT_PROCESSOR) -> ProcessResult:
     """Read all landed data files, standardize, validate, deduplicate, report.
 
+    The lines are read and tagged once and written; the first occurrence of
+    each key is aggregated once and written; the summary, clean rows,
+    quarantine and file errors are all derived from those two tables.
     Raises when no data file exists; bad files and bad lines never stop it.
     """
+    out = output_dir.rstrip("/")
     run = FeedRun(spark, tables_dir, cfg)
     ingest.require_data_files(run.files)
-    lines_path = f"{output_dir.rstrip('/')}/tagged_lines"
-    run.tagged.write.mode("errorifexists").parquet(lines_path)
-    done = FeedRun(spark, tables_dir, cfg, tagged=spark.read.parquet(lines_path))
+    run.tagged.write.mode("errorifexists").parquet(f"{out}/tagged_lines")
+    tagged = spark.read.parquet(f"{out}/tagged_lines")
+    quality.first_occurrences(tagged, cfg).write.mode("errorifexists").parquet(f"{out}/first_occurrences")
+    done = FeedRun(spark, tables_dir, cfg, tagged=tagged)
+    done.__dict__["first"] = spark.read.parquet(f"{out}/first_occurrences")
+    summary = spark.createDataFrame([done.summary.first()], done.summary.schema)
+    counts = summary.first()
     stamp = run_stamp()
-    q_path = write_quarantine(done.quarantine, output_dir, stamp, cfg.value_columns)
-    e_path = write_file_errors(done.errors, output_dir, stamp)
-    return ProcessResult(done.clean, done.quarantine, done.errors, done.summary, q_path, e_path, lines_path)
+    q_path = write_quarantine(done.quarantine, out, stamp, cfg.value_columns, counts["rows_quarantined"])
+    e_path = write_file_errors(done.errors, out, stamp, counts["files_failed"])
+    return ProcessResult(done.clean, done.quarantine, done.errors, summary, q_path, e_path, f"{out}/tagged_lines")
 
 
 CLEAN_COLUMNS = ["date", "item_id", "item_desc", "item_index", "source_file", "row_num"]

@@ -177,8 +177,13 @@ class IndexWarehouse:
         self.ensure_tables()
         self.recover()
         load_id = _new_id()
-        ents = W.conform_entities(batch_entities, m)
-        meas = W.conform_measurements(batch_measurements, m)
+        # The batch is staged once: every check, count and write below reads
+        # the same rows, and its lineage is computed only once.
+        batch_dir = f"{self.loads_dir}/{load_id}/batch"
+        W.conform_entities(batch_entities, m).write.parquet(f"{batch_dir}/entities")
+        W.conform_measurements(batch_measurements, m).write.parquet(f"{batch_dir}/measurements")
+        ents = self.spark.read.schema(self.entity_schema).parquet(f"{batch_dir}/entities")
+        meas = self.spark.read.schema(self.measurement_schema).parquet(f"{batch_dir}/measurements")
         id_keys, m_keys = [m.id_column], m.measurement_keys
 
         bad = W.key_violations(ents, id_keys, m.entity_table, m.date_column, m.id_column).unionByName(

@@ -21,9 +21,12 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_quarantine(quarantine: DataFrame, output_dir: str, stamp: str,
-                     value_columns: tuple[str, ...]) -> str | None:
-    """Write `{row: {...}, reason}` records; returns the folder, or None when empty."""
-    if quarantine.isEmpty():
+                     value_columns: tuple[str, ...], rows: int | None = None) -> str | None:
+    """Write `{row: {...}, reason}` records; returns the folder, or None when empty.
+
+    `rows`, when the caller already knows the count, saves the emptiness check.
+    """
+    if rows == 0 or (rows is None and quarantine.isEmpty()):
         return None
     path = f"{output_dir.rstrip('/')}/validation_problems_{stamp}"
     row = F.struct("source_file", "row_num", *value_columns).alias("row")
@@ -31,9 +34,9 @@ def write_quarantine(quarantine: DataFrame, output_dir: str, stamp: str,
     return path
 
 
-def write_file_errors(errors: DataFrame, output_dir: str, stamp: str) -> str | None:
+def write_file_errors(errors: DataFrame, output_dir: str, stamp: str, rows: int | None = None) -> str | None:
     """Write `{path, error}` records; returns the folder, or None when empty."""
-    if errors.isEmpty():
+    if rows == 0 or (rows is None and errors.isEmpty()):
         return None
     path = f"{output_dir.rstrip('/')}/file_errors_{stamp}"
     write_json_lines(errors.select(F.col("source_file").alias("path"), "error"), path)

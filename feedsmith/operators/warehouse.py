@@ -207,7 +207,9 @@ def items_missing_from_batch(stored_items: DataFrame, stored_index: DataFrame,
                              batch_items: DataFrame) -> DataFrame:
     """Stored items the batch no longer carries, with their last stored date."""
     missing = stored_items.join(batch_items.select("item_id"), "item_id", "left_anti")
-    last = stored_index.groupBy("item_id").agg(F.max("date").alias("last_date"))
+    # Only the missing items' measurements are aggregated.
+    rows = stored_index.select("item_id", "date").join(missing.select("item_id"), "item_id", "left_semi")
+    last = rows.groupBy("item_id").agg(F.max("date").alias("last_date"))
     return missing.join(last, "item_id", "left").select("item_id", "item_desc", "last_date")
 
 

@@ -130,3 +130,12 @@ def test_forgiving_parser_closes_unclosed_anchors(spark):
 
     assert parse_anchors("<a href=/a>one<a href='/b'>two</a><a>three") == [("/a", "one"), ("/b", "two"),
                                                                           (None, "three")]
+
+
+def test_native_and_forgiving_extraction_agree_on_stored_pages(spark, sf0001, odd):
+    from compare import spark_rows
+    from feedsmith.plans import cataloging
+
+    for tables in (sf0001, odd):
+        assert spark_rows(cataloging.extract_page_anchors(spark, tables)) == spark_rows(
+            cataloging.parse_anchors_any_markup(spark, tables))

@@ -139,3 +139,14 @@ def test_native_and_forgiving_extraction_agree_on_stored_pages(spark, sf0001, od
     for tables in (sf0001, odd):
         assert spark_rows(cataloging.extract_page_anchors(spark, tables)) == spark_rows(
             cataloging.parse_anchors_any_markup(spark, tables))
+
+
+def test_link_stats_and_acquisition_summary(spark, feed):
+    anchors_pages = feed["links"]
+    followed = anchors_pages.sparkSession.createDataFrame(
+        [(1, 6, "u", 2)], "landing_page_id long, anchor_pos int, url string, edition_page_id long")
+    stats = C.link_stats(anchors_pages, followed, feed["landing"]).collect()
+    assert [tuple(r) for r in stats] == [(1, 4, 4, 1, 3, 3, 7, 6)]
+    summary = {(r.category, r.names, r.member_keys)
+               for r in C.acquisition_summary(feed["manifest"], feed["arch"], feed["classified"]).collect()}
+    assert summary == {("yearly", 1, 2), ("loose", 2, None), ("known", 3, None), ("archived", 1, None)}

@@ -7,7 +7,7 @@ so validation stays inside Catalyst and whole-stage code generation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column
@@ -151,14 +151,14 @@ class TableModel:
 
     def entity_ddl(self) -> str:
         cols = [(self.id_column, self.id_type)] + list(self.entity_columns)
-        return ", ".join(f"{n} {_ddl_type(t)}" for n, t in cols)
+        return ", ".join(f"{n} {ddl_type(t)}" for n, t in cols)
 
     def measurement_ddl(self) -> str:
         cols = [(self.date_column, "date"), (self.id_column, self.id_type)] + list(self.measurement_columns)
-        return ", ".join(f"{n} {_ddl_type(t)}" for n, t in cols)
+        return ", ".join(f"{n} {ddl_type(t)}" for n, t in cols)
 
 
-def _ddl_type(name: str) -> str:
+def ddl_type(name: str) -> str:
     """Accept SQL type names such as VARCHAR that Spark DDL spells differently."""
     upper = name.strip().upper()
     if upper == "VARCHAR" or upper.startswith("VARCHAR("):
@@ -170,11 +170,3 @@ DEFAULT_LINKS = LinkConfig()
 DEFAULT_PROCESSOR = ProcessorConfig()
 DEFAULT_TABLES = TableModel()
 
-
-@dataclass
-class RunOutputs:
-    """Where a processing run writes its reports; None skips writing."""
-
-    quarantine_dir: str | None = None
-    file_errors_dir: str | None = None
-    extra: dict = field(default_factory=dict)

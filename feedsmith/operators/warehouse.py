@@ -11,21 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsmith.config import DEFAULT_TABLES, TableModel, _ddl_type
+from feedsmith.config import DEFAULT_TABLES, TableModel, ddl_type
 from feedsmith.functions.values import strip_white_space, value_changed
 
 
 def conform_entities(df: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
     """Explicit casts to the entity table's declared types; missing columns fail."""
-    cols = [F.col(model.id_column).cast(_ddl_type(model.id_type)).alias(model.id_column)]
-    cols += [F.col(n).cast(_ddl_type(t)).alias(n) for n, t in model.entity_columns]
+    cols = [F.col(model.id_column).cast(ddl_type(model.id_type)).alias(model.id_column)]
+    cols += [F.col(n).cast(ddl_type(t)).alias(n) for n, t in model.entity_columns]
     return df.select(*cols)
 
 
 def conform_measurements(df: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
     cols = [F.col(model.date_column).cast("date").alias(model.date_column),
-            F.col(model.id_column).cast(_ddl_type(model.id_type)).alias(model.id_column)]
-    cols += [F.col(n).cast(_ddl_type(t)).alias(n) for n, t in model.measurement_columns]
+            F.col(model.id_column).cast(ddl_type(model.id_type)).alias(model.id_column)]
+    cols += [F.col(n).cast(ddl_type(t)).alias(n) for n, t in model.measurement_columns]
     return df.select(*cols)
 
 

@@ -28,11 +28,14 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 class CatalogRun:
     def __init__(self, spark: SparkSession, tables_dir: str, cfg: LinkConfig = DEFAULT_LINKS,
-                 ledger: DataFrame | None = None):
+                 ledger: DataFrame | None = None, decisions: DataFrame | None = None):
+        """`ledger` replaces the directory's ledger; `decisions` reuses a manifest
+        a job already wrote."""
         self.spark = spark
         self.tables = FeedTables(spark, tables_dir)
         self.cfg = cfg
         self._ledger = ledger
+        self._decisions = decisions
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -103,6 +106,8 @@ class CatalogRun:
 
     @cached_property
     def decisions(self) -> DataFrame:
+        if self._decisions is not None:
+            return self._decisions
         return C.manifest(self.links, self.known, self.archived, self.cfg)
 
     @cached_property
@@ -139,8 +144,7 @@ def catalog_job(spark: SparkSession, tables_dir: str, output_dir: str, cfg: Link
     path = f"{output_dir.rstrip('/')}/manifest"
     run.decisions.write.mode("errorifexists").parquet(path)
     manifest = spark.read.parquet(path)
-    done = CatalogRun(spark, tables_dir, cfg, ledger)
-    done.__dict__["decisions"] = manifest
+    done = CatalogRun(spark, tables_dir, cfg, ledger, decisions=manifest)
     summary_path = f"{output_dir.rstrip('/')}/acquisition_summary"
     done.summary.write.mode("errorifexists").parquet(summary_path)
     return CatalogResult(manifest, spark.read.parquet(summary_path), done.ledger_additions, path)

@@ -28,13 +28,15 @@ class FeedRun:
     """Lazy stage DataFrames of one processing run."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, cfg: ProcessorConfig = DEFAULT_PROCESSOR,
-                 tagged: DataFrame | None = None, materialize: bool = False):
-        """`materialize` writes the tagged lines once to the shared work folder,
-        for queries that read them several times."""
+                 tagged: DataFrame | None = None, first: DataFrame | None = None, materialize: bool = False):
+        """`tagged` and `first` reuse tables a job already wrote; `materialize`
+        writes the tagged lines once to the shared work folder, for queries
+        that read them several times."""
         self.spark = spark
         self.tables = FeedTables(spark, tables_dir)
         self.cfg = cfg
         self._tagged = tagged
+        self._first = first
         self._materialize = materialize
 
     @cached_property
@@ -66,6 +68,8 @@ class FeedRun:
 
     @cached_property
     def first(self) -> DataFrame:
+        if self._first is not None:
+            return self._first
         return quality.first_occurrences(self.tagged, self.cfg)
 
     @cached_property
@@ -111,8 +115,7 @@ def process_landed_files_job(spark: SparkSession, tables_dir: str, output_dir: s
     run.tagged.write.mode("errorifexists").parquet(f"{out}/tagged_lines")
     tagged = spark.read.parquet(f"{out}/tagged_lines")
     quality.first_occurrences(tagged, cfg).write.mode("errorifexists").parquet(f"{out}/first_occurrences")
-    done = FeedRun(spark, tables_dir, cfg, tagged=tagged)
-    done.__dict__["first"] = spark.read.parquet(f"{out}/first_occurrences")
+    done = FeedRun(spark, tables_dir, cfg, tagged=tagged, first=spark.read.parquet(f"{out}/first_occurrences"))
     summary = spark.createDataFrame([done.summary.first()], done.summary.schema)
     counts = summary.first()
     stamp = run_stamp()

@@ -11,6 +11,8 @@ is staged and validated like a batch run and folded into state tables under
   far, by (source_file, row_num).  A batch rewrites only the months it
   touches, via a staged copy; merging takes the minimum, so replays and
   late-arriving earlier lines give the same state as one batch run.
+- `items_staged/batch_id=N/` (with a warehouse): each item's latest month and
+  description after batch N, used for entity upserts.
 - `counts/batch_id=N/`: running quarantine counts per reason after batch N,
   computed from the snapshot before N plus batch N.  Duplicates are valid
   lines minus distinct valid keys, so a line shadowed by a later-arriving
@@ -108,7 +110,10 @@ class StreamingIngest:
         cfg = self.cfg
         tagged = quality.tag_rows(ingest.stage_file_rows(self.landed, batch, cfg), cfg)
         lines_path = f"{self.lines_dir}/batch_id={batch_id}"
-        tagged.drop("cell_count", "header_len").write.mode("overwrite").parquet(lines_path)
+        # Every output of a batch is written once; a replay of the batch (same
+        # input files) reuses what a previous attempt completed.
+        if not self.fs.exists(f"{lines_path}/_SUCCESS"):
+            tagged.drop("cell_count", "header_len").write.mode("overwrite").parquet(lines_path)
         lines = self.spark.read.parquet(lines_path)
 
         # Merge the batch's first occurrences into the state, month by month.
@@ -133,11 +138,13 @@ class StreamingIngest:
 
         self._write_counts(lines, batch_id)
         if self.warehouse is not None:
-            self._upsert(self.spark.read.parquet(changed_path))
+            self._upsert(self.spark.read.parquet(changed_path), batch_id)
 
     def _write_counts(self, lines: DataFrame, batch_id: int) -> None:
         """Running counts: the previous snapshot plus this batch; '#valid' and
         '#keys' carry the totals that give the duplicate count."""
+        if self.fs.exists(f"{self.counts_dir}/batch_id={batch_id}/_SUCCESS"):
+            return
         batch_counts = lines.groupBy(F.coalesce("reason", F.lit("#valid")).alias("reason")).agg(
             F.count(F.lit(1)).alias("rows"))
         prev = self._latest_counts(batch_id)
@@ -154,14 +161,30 @@ class StreamingIngest:
         (totals.unionByName(dups).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.counts_dir}/batch_id={batch_id}"))
 
-    def _upsert(self, changed: DataFrame) -> None:
-        """Upsert keys whose kept line changed: entity rows of their items
-        (description of each item's latest month so far), then measurements."""
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Upsert keys whose kept line changed: the entity rows of their items
+        (description of each item's latest month so far), then measurements.
+
+        The latest month per item is kept in its own small state, merged with
+        the changed keys, so no micro-batch rescans the key state.
+        """
         if changed.isEmpty():
             return
-        clean = quality.clean_rows(self.first_state(), self.cfg)
-        items = clean.join(changed.select("item_id").distinct(), "item_id", "left_semi")
-        entities = W.batch_entities(items, self.warehouse.model)
+        staged = f"{self.state}/items_staged/batch_id={batch_id}"
+        if not self.fs.exists(f"{staged}/_SUCCESS"):
+            cand = changed.select("item_id", "date", F.lit(1).alias("prio"), "item_desc")
+            current = (self.fs.read_marker(f"{self.state}/items_current")
+                       if self.fs.exists(f"{self.state}/items_current") else None)
+            if current is not None:
+                old = self.spark.read.parquet(current).select(
+                    "item_id", "date", F.lit(0).alias("prio"), "item_desc")
+                cand = old.unionByName(cand)
+            latest = cand.groupBy("item_id").agg(F.max(F.struct("date", "prio", "item_desc")).alias("m"))
+            latest.select("item_id", "m.date", "m.item_desc").write.mode("overwrite").parquet(staged)
+        items = self.spark.read.parquet(staged)
+        self.fs.write_marker(f"{self.state}/items_current", staged)
+        touched = items.join(changed.select("item_id").distinct(), "item_id", "left_semi")
+        entities = W.conform_entities(touched, self.warehouse.model)
         measurements = W.batch_measurements(quality.clean_rows(changed, self.cfg), self.warehouse.model)
         self.warehouse.load(entities, measurements)
 

@@ -1,0 +1 @@
+"""Column builders: native Spark expressions used inside the operators."""

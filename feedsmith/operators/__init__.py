@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps of each stage; lazy, no I/O."""

@@ -1,0 +1 @@
+"""Whole jobs (catalog, processing, load, refresh) and the named queries."""

@@ -140,7 +140,10 @@ def map_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedRun(spark, tables_dir).errors
+    """Files that cannot be ingested; written as JSON lines when there are any."""
+    errors = FeedRun(spark, tables_dir).errors
+    write_file_errors(errors, new_work_dir(spark, "file-errors"), run_stamp())
+    return errors
 
 
 def stage_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +172,10 @@ def clean_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedRun(spark, tables_dir, materialize=True).quarantine.select(
-        "source_file", "row_num", "reason", "date", "item_id", "item_desc", "item_index")
+    """Every rejected line once; written as JSON lines ({row, reason}) when any."""
+    run = FeedRun(spark, tables_dir, materialize=True)
+    write_quarantine(run.quarantine, new_work_dir(spark, "quarantine"), run_stamp(), run.cfg.value_columns)
+    return run.quarantine.select("source_file", "row_num", "reason", "date", "item_id", "item_desc", "item_index")
 
 
 def problem_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Readers, decoders and sinks at the edges of the jobs."""

@@ -15,3 +15,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark `df` for broadcast only when counting it proves it small."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's parallelism.
+
+    A large input already has more file splits than cores and is left alone;
+    a small one (say a single row group) is redistributed so that per-line
+    parsing and validation use every core instead of one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -1,4 +1,4 @@
-"""Set-based reports checked against straightforward replays on the driver."""
+"""Set-based reports checked against straightforward replays in plain Python."""
 
 import math
 from collections import Counter

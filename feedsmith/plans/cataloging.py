@@ -153,76 +153,94 @@ def catalog_job(spark: SparkSession, tables_dir: str, output_dir: str, cfg: Link
 # -- query functions: (spark, tables_dir) -> DataFrame -------------------------
 
 def extract_page_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well-formed anchor of every stored page, in document order, with href and text."""
     return CatalogRun(spark, tables_dir).anchors
 
 
 def data_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchors pointing at data files: a search term and an allowed suffix, both exact case."""
     return CatalogRun(spark, tables_dir).data_links
 
 
 def edition_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links on the latest landing pages to previous editions, with their absolute url."""
     return CatalogRun(spark, tables_dir).edition_links
 
 
 def follow_edition_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each edition link resolved to the stored page it names (latest fetch), one hop only."""
     return CatalogRun(spark, tables_dir).followed
 
 
 def link_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absolute url, base file name (query text kept) and archive-or-loose kind of each data link."""
     return CatalogRun(spark, tables_dir).link_parts.drop("href")
 
 
 def period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical period key of every landed file name."""
     return C.period_keys(FeedTables(spark, tables_dir).landed_files)
 
 
 def first_link_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, the first data link of each period key, whatever its format."""
     return CatalogRun(spark, tables_dir).first_links
 
 
 def prioritize_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered candidate links of each catalog run: landing page first, then its editions."""
     return CatalogRun(spark, tables_dir).links
 
 
 def classify_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed ZIP archives with their period key and class."""
     return CatalogRun(spark, tables_dir).archives
 
 
 def list_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of every landed archive; one error row for an archive that cannot be opened."""
     return CatalogRun(spark, tables_dir).members
 
 
 def classify_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive members with their period key and class (any q means quarterly)."""
     return CatalogRun(spark, tables_dir).classified
 
 
 def archive_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable archive, its sorted monthly, quarterly and other member keys."""
     run = CatalogRun(spark, tables_dir)
     return C.archive_contents(run.classified, run.archives)
 
 
 def list_unknown_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted, numbered keys of archives whose names fit no period pattern."""
     return C.list_unknown_archives(CatalogRun(spark, tables_dir).archives)
 
 
 def skip_known_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of a run whose file was already taken: ledger, earlier link or earlier archive."""
     return CatalogRun(spark, tables_dir).known
 
 
 def skip_archived_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly or quarterly links covered by an earlier yearly archive of their year."""
     return CatalogRun(spark, tables_dir).archived
 
 
 def pick_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which archive members to extract into one flat namespace, and why the others are not."""
     return CatalogRun(spark, tables_dir).picks
 
 
 def link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog run: links on the landing and edition pages, total and distinct."""
     run = CatalogRun(spark, tables_dir)
     return C.link_stats(run.links, run.followed, run.landing)
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger names recorded twice, missing on disk, or differing only by case."""
     t = FeedTables(spark, tables_dir)
     return C.ledger_reconciliation(t.file_ledger, t.landed_files)
 
@@ -233,6 +251,7 @@ def catalog_release_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def acquisition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog run and category: distinct names taken or skipped, and archive member keys."""
     return CatalogRun(spark, tables_dir).summary
 
 

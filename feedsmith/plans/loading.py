@@ -61,39 +61,47 @@ class Batch:
 
 
 def batch_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch's entity rows: each item's description from its latest month."""
     return Batch(spark, tables_dir).items
 
 
 def batch_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch's measurement rows in the stored table's types."""
     return Batch(spark, tables_dir).measurements
 
 
 def count_changed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored items whose description the batch changes (exact text, nulls not counted)."""
     b = Batch(spark, tables_dir)
     return W.count_changed_entities(b.stored_items, b.items)
 
 
 def count_changed_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored measurements the batch changes beyond the tolerance."""
     b = Batch(spark, tables_dir)
     return W.count_changed_measurements(b.stored_index, b.measurements)
 
 
 def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored measurement the batch revises, old and new value, and whether it is counted."""
     b = Batch(spark, tables_dir)
     return W.revision_report(b.stored_index, b.measurements)
 
 
 def item_desc_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose description changes, telling case-only and white-space-only edits apart."""
     b = Batch(spark, tables_dir)
     return W.item_desc_changes(b.stored_items, b.items)
 
 
 def items_missing_from_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored items the batch no longer carries, with their last stored month."""
     b = Batch(spark, tables_dir)
     return W.items_missing_from_batch(b.stored_items, b.stored_index, b.items)
 
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or null keys in the stored and batch tables."""
     b = Batch(spark, tables_dir)
     return (W.key_violations(b.stored_items, ["item_id"], "stored_items")
             .unionByName(W.key_violations(b.items, ["item_id"], "batch_items"))
@@ -108,6 +116,7 @@ def check_orphan_measurements(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table: rows the load adds and existing rows it materially changes."""
     b, m = Batch(spark, tables_dir), DEFAULT_TABLES
     e = W.load_counts(b.stored_items, b.items, [m.id_column], W.entity_changed(m))
     x = W.load_counts(b.stored_index, b.measurements, m.measurement_keys, W.measurement_changed(m))
@@ -116,29 +125,35 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts and measurement date range of the upserted tables."""
     b = Batch(spark, tables_dir)
     return W.table_stats(b.items_after(), b.measurements_after())
 
 
 def preview_stored_tables(spark: SparkSession, tables_dir: str, limit: int = 5) -> DataFrame:
+    """The first rows of each upserted table in key order."""
     b = Batch(spark, tables_dir)
     return W.preview_tables(b.items_after(), b.measurements_after(), limit)
 
 
 def month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months inside each item's measured span that have no value."""
     return W.month_coverage_gaps(Batch(spark, tables_dir).measurements_after())
 
 
 def ensure_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create missing tables (none here: the stored tables exist) and report their rows."""
     return Batch(spark, tables_dir).warehouse().ensure_tables(force_recreate=False)
 
 
 def load_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole load against the stored tables: counts per table and rows after."""
     b = Batch(spark, tables_dir, materialize=True)
     return b.warehouse().load(b.items, b.measurements).summary
 
 
 def upsert_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entity table after loading the batch."""
     b = Batch(spark, tables_dir, materialize=True)
     wh = b.warehouse()
     wh.load(b.items, b.measurements)
@@ -146,6 +161,7 @@ def upsert_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measurement table after loading the batch."""
     b = Batch(spark, tables_dir, materialize=True)
     wh = b.warehouse()
     wh.load(b.items, b.measurements)

@@ -135,6 +135,7 @@ def discover_data_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell positions of the mapped columns and the missing ones, per data file with a header."""
     h = FeedRun(spark, tables_dir).headers
     return h.select("file_id", "path", "date_pos", "item_id_pos", "item_desc_pos", "item_index_pos", "missing")
 
@@ -147,27 +148,33 @@ def file_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed standardized rows, one per line of every readable data file."""
     return FeedRun(spark, tables_dir).staged.select(*ingest.staged_columns())
 
 
 def malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose cell count differs from their header, quarantined as malformed."""
     return ingest.malformed_rows(FeedRun(spark, tables_dir).staged)
 
 
 def validate_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failing rule of every well-formed line (null when valid)."""
     return quality.validate_rows(FeedRun(spark, tables_dir).staged)
 
 
 def rule_failure_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many well-formed lines fail each rule on its own, and how many also fail an earlier one."""
     return quality.rule_failure_matrix(FeedRun(spark, tables_dir).staged)
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines repeating the key of an earlier valid line, with the line that is kept."""
     return FeedRun(spark, tables_dir, materialize=True).duplicates.select(
         "source_file", "row_num", "date", "item_id", "kept_file", "kept_row_num", "same_values")
 
 
 def clean_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows: first valid line of each (date, item_id), the month as a date."""
     return FeedRun(spark, tables_dir).clean.select(*CLEAN_COLUMNS)
 
 
@@ -179,10 +186,12 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def problem_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per reason."""
     return quality.problem_counts(FeedRun(spark, tables_dir, materialize=True).quarantine)
 
 
 def processing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files seen, succeeded and failed; lines read, retained and quarantined."""
     return FeedRun(spark, tables_dir, materialize=True).summary
 
 
@@ -225,22 +234,27 @@ def process_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_items_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct items per delivered month value (exact below 100)."""
     return profiling.approx_items_per_month(FeedRun(spark, tables_dir).staged)
 
 
 def approx_distinct_keys_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file, its line count and a sketch estimate of distinct (date, item) keys."""
     return profiling.approx_keys_per_file(FeedRun(spark, tables_dir).staged)
 
 
 def cross_file_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys delivered with different index values, and the value keep-first retains."""
     return profiling.cross_file_conflicts(FeedRun(spark, tables_dir).tagged)
 
 
 def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly files carrying valid rows for earlier months."""
     run = FeedRun(spark, tables_dir)
     return profiling.late_rows_by_file(run.tagged, run.tables.landed_files, run.errors)
 
 
 def quarantine_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable file: lines read, quarantined and duplicated, and the quarantine rate."""
     run = FeedRun(spark, tables_dir, materialize=True)
     return profiling.quarantine_rate_by_file(run.tagged, run.duplicates)

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from feedsmith.config import DEFAULT_LINKS, LinkConfig
 from feedsmith.operators import catalog as C
-from feedsmith.session import new_work_dir, shared_dir
+from feedsmith.session import new_work_dir
 from feedsmith.sources.html import extract_anchors
 from feedsmith.sources.tables import FeedTables
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a small reused frame once to the shared folder and read it back."""
+    path = new_work_dir(df.sparkSession, "catalog-frame")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class CatalogRun:
@@ -52,8 +54,8 @@ class CatalogRun:
     @cached_property
     def anchors(self) -> DataFrame:
         # Anchors, links and archive members are small metadata that many
-        # branches of a catalog plan reuse; materializing them in the shared
-        # checkpoint folder keeps each plan small and each page parsed once.
+        # branches of a catalog plan reuse; writing them once to the shared
+        # folder keeps each plan small and each page parsed once.
         return _materialize(extract_anchors(self.pages))
 
     @cached_property

@@ -150,3 +150,19 @@ def test_link_stats_and_acquisition_summary(spark, feed):
     summary = {(r.category, r.names, r.member_keys)
                for r in C.acquisition_summary(feed["manifest"], feed["arch"], feed["classified"]).collect()}
     assert summary == {("yearly", 1, 2), ("loose", 2, None), ("known", 3, None), ("archived", 1, None)}
+
+
+def test_rerun_after_load_takes_only_unopened_archives(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from feedsmith.plans import cataloging
+
+    tables = os.path.join(data_root, "sf0.1")
+    rerun = cataloging.rerun_catalog_after_load(spark, tables).collect()
+    run = cataloging.CatalogRun(spark, tables)
+    opened = {r.file_name for r in run.archives.join(
+        run.members.filter(F.col("error").isNull()).select(F.col("archive_path").alias("path")).distinct(),
+        "path", "left_semi").collect()}
+    assert rerun and all(r.action == "take_zip" and r.file_name not in opened for r in rerun)

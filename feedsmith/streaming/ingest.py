@@ -190,13 +190,21 @@ class StreamingIngest:
 
     # -- running the stream --------------------------------------------------------
 
-    def run_available(self, source_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
-        """Consume every file now in `source_dir`, then stop; resumes from the checkpoint."""
+    def _writer(self, source_dir: str, checkpoint_dir: str, files_per_batch: int):
         stream = (self.spark.readStream.schema(FILE_ROWS_SCHEMA)
                   .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-        query = (stream.writeStream.foreachBatch(self.process_batch)
-                 .option("checkpointLocation", checkpoint_dir)
-                 .trigger(availableNow=True).start())
+        return (stream.writeStream.foreachBatch(self.process_batch)
+                .option("checkpointLocation", checkpoint_dir))
+
+    def start(self, source_dir: str, checkpoint_dir: str, interval: str = "1 minute",
+              files_per_batch: int = 100):
+        """Run continuously, one micro-batch per interval; returns the StreamingQuery."""
+        return (self._writer(source_dir, checkpoint_dir, files_per_batch)
+                .trigger(processingTime=interval).start())
+
+    def run_available(self, source_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+        """Consume every file now in `source_dir`, then stop; resumes from the checkpoint."""
+        query = self._writer(source_dir, checkpoint_dir, files_per_batch).trigger(availableNow=True).start()
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

@@ -1,4 +1,5 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Join and partitioning helpers: broadcasts only behind a proven size bound,
+and small scans spread over the available cores."""
 
 from __future__ import annotations
 

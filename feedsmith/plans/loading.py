@@ -177,27 +177,6 @@ def recreate_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.measurements()
 
 
-class _StopAfter(RuntimeError):
-    pass
-
-
-def restart_load_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A load that stops after the entity write, then a rerun of the same batch."""
-    b = Batch(spark, tables_dir, materialize=True)
-    wh = b.warehouse()
-
-    def stop(stage: str) -> None:
-        if stage == "entities":
-            raise _StopAfter(stage)
-
-    try:
-        wh.load(b.items, b.measurements, on_stage=stop)
-    except _StopAfter:
-        pass
-    wh.load(b.items, b.measurements)
-    return wh.measurements()
-
-
 # The custom table model: item weight and COICOP id carried from the files.
 CUSTOM_COLUMNS = (
     MappedColumn("ITEM_WEIGHT", "item_weight", "int", required=False),

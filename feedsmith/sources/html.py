@@ -30,7 +30,7 @@ NAMED_REFERENCES = (
     ("&gt;", ">"),
     ("&quot;", '"'),
     ("&apos;", "'"),
-    ("&nbsp;", " "),
+    ("&nbsp;", "\u00a0"),
 )
 
 

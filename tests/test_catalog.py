@@ -166,3 +166,17 @@ def test_rerun_after_load_takes_only_unopened_archives(spark, data_root):
         run.members.filter(F.col("error").isNull()).select(F.col("archive_path").alias("path")).distinct(),
         "path", "left_semi").collect()}
     assert rerun and all(r.action == "take_zip" and r.file_name not in opened for r in rerun)
+
+
+def test_reference_decoding_matches_python_unescape(spark):
+    import html as pyhtml
+
+    from pyspark.sql import functions as F
+
+    from feedsmith.sources.html import decode_references
+
+    samples = ["a &amp; b", "&lt;x&gt;", "&quot;q&quot; &apos;", "x&nbsp;y", "&#233;t&#xE9;", "&#x1F600;",
+               "&#38;lt;", "&amp;#60;", "&#x26;amp;", "&#8364; &#x20AC;", "plain", "&#65;&#x42;&#x63;"]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r.d for r in df.select(decode_references(F.col("s")).alias("d")).collect()]
+    assert got == [pyhtml.unescape(s) for s in samples]

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.config import DEFAULT_PROCESSOR, DEFAULT_TABLES, DUPLICATE_REASON, ProcessorConfig
+from feedsmith.config import DEFAULT_PROCESSOR, DUPLICATE_REASON, ProcessorConfig
 from feedsmith.operators import ingest, quality
 from feedsmith.operators import warehouse as W
 from feedsmith.plans.warehouse import IndexWarehouse

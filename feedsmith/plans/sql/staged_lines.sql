@@ -146,4 +146,113 @@ classified_members AS (
          WHEN regexp_full_match(k.period_key, '[0-9]{6}') THEN 'monthly'
          ELSE 'other' END AS member_class
   FROM archive_members m JOIN file_period_keys k ON m.member_name = k.file_name
+),
+page_bodies AS (
+  SELECT page_id, regexp_replace(regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
+                                 '(?is)<script\b[^>]*>.*?(</script\s*>|$)', '', 'g') AS body
+  FROM release_pages
+),
+anchor_list AS (
+  SELECT page_id, regexp_extract_all(body, '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>') AS l
+  FROM page_bodies
+),
+anchor_raw AS (
+  SELECT page_id, unnest(l) AS a, unnest(generate_series(1, len(l))) AS anchor_pos FROM anchor_list
+),
+anchor_parts AS (
+  SELECT page_id, CAST(anchor_pos AS INTEGER) AS anchor_pos,
+    regexp_extract(a, '(?is)^<a((?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?)>', 1) AS attrs,
+    regexp_replace(regexp_extract(a, '(?is)^<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>(.*)</a\s*>$', 1),
+                   '(?s)<[^>]*>', '', 'g') AS text_raw
+  FROM anchor_raw
+),
+anchor_named AS (
+  SELECT page_id, anchor_pos,
+    replace(replace(replace(replace(replace(
+      CASE WHEN regexp_matches(attrs, '(?is)(^|\s)href\s*=')
+           THEN regexp_extract(attrs, '(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s"''>]+))', 1)
+             || regexp_extract(attrs, '(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s"''>]+))', 2)
+             || regexp_extract(attrs, '(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s"''>]+))', 3) END,
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&nbsp;', chr(160)) AS href_n,
+    replace(replace(replace(replace(replace(text_raw,
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&nbsp;', chr(160)) AS text_n
+  FROM anchor_parts
+),
+anchors AS (
+  SELECT page_id, anchor_pos,
+    regexp_replace(list_reduce(list_prepend(href_n, list_filter(list_distinct(
+        regexp_extract_all(href_n, '&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});')),
+        lambda r: NOT regexp_matches(r, '^&#(0*38|[xX]0*26);$'))),
+      lambda acc, r: replace(acc, r, chr(CASE WHEN r[3] IN ('x', 'X')
+        THEN CAST('0x' || substr(r, 4, length(r) - 4) AS INTEGER)
+        ELSE CAST(substr(r, 3, length(r) - 3) AS INTEGER) END))),
+      '&amp;|&#0*38;|&#[xX]0*26;', '&', 'g') AS href,
+    regexp_replace(list_reduce(list_prepend(text_n, list_filter(list_distinct(
+        regexp_extract_all(text_n, '&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});')),
+        lambda r: NOT regexp_matches(r, '^&#(0*38|[xX]0*26);$'))),
+      lambda acc, r: replace(acc, r, chr(CASE WHEN r[3] IN ('x', 'X')
+        THEN CAST('0x' || substr(r, 4, length(r) - 4) AS INTEGER)
+        ELSE CAST(substr(r, 3, length(r) - 3) AS INTEGER) END))),
+      '&amp;|&#0*38;|&#[xX]0*26;', '&', 'g') AS text
+  FROM anchor_named
+),
+links AS (
+  SELECT page_id, anchor_pos, href FROM anchors
+  WHERE href IS NOT NULL AND href <> ''
+    AND (contains(href, 'upload-itemindices') OR contains(href, '/itemindices'))
+    AND (ends_with(href, '.csv') OR ends_with(href, '.xlsx') OR ends_with(href, '.zip'))
+),
+link_names AS (
+  SELECT page_id, anchor_pos, href, 'https://stats.example.org' || href AS url,
+         string_split(href, '/')[-1] AS file_name
+  FROM links
+),
+link_keys AS (
+  SELECT page_id, anchor_pos, href, file_name,
+    CASE WHEN q <> '' AND TRY_CAST(substr(q, 1, 4) AS INTEGER) BETWEEN 1900 AND 2100 THEN q
+         WHEN m <> '' AND TRY_CAST(substr(m, 1, 4) AS INTEGER) BETWEEN 1900 AND 2100 THEN m
+         WHEN y <> '' AND TRY_CAST(y AS INTEGER) BETWEEN 1900 AND 2100 THEN y
+         ELSE clean END AS period_key
+  FROM (
+    SELECT *, regexp_extract(clean, '([0-9]{4})q([1-4])', 0) AS q,
+           regexp_extract(clean, '([0-9]{4})(0[1-9]|1[0-2])', 0) AS m,
+           regexp_extract(clean, 'itemindices([0-9]{4})', 1) AS y
+    FROM (SELECT *, lower(regexp_replace(regexp_replace(file_name, '\.[^.]*$', ''), '[^\p{L}\p{N}]', '', 'g')) AS clean
+          FROM link_names)
+  )
+),
+first_links AS (
+  SELECT page_id, anchor_pos, href, file_name, period_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id, period_key ORDER BY anchor_pos) AS k FROM link_keys
+  ) WHERE k = 1
+),
+latest_pages AS (
+  SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id FROM release_pages GROUP BY url
+),
+landing AS (
+  SELECT page_id, url FROM latest_pages WHERE ends_with(url, '/current')
+),
+editions AS (
+  SELECT a.page_id, a.anchor_pos, a.href, 'https://stats.example.org' || a.href AS url
+  FROM anchors a JOIN landing l ON a.page_id = l.page_id
+  WHERE a.href IS NOT NULL AND contains(lower(a.text), 'previous versions')
+    AND (contains(a.href, 'upload-itemindices') OR contains(a.href, '/itemindices'))
+),
+followed AS (
+  SELECT e.page_id AS landing_page_id, e.anchor_pos, e.url, p.page_id AS edition_page_id
+  FROM editions e LEFT JOIN latest_pages p ON e.url = p.url
+),
+run_links AS (
+  SELECT landing_page_id, CAST(row_number() OVER (PARTITION BY landing_page_id
+           ORDER BY origin_rank, edition_pos, anchor_pos) AS INTEGER) AS link_seq,
+         origin, page_id, anchor_pos, href, file_name, period_key
+  FROM (
+    SELECT l.page_id AS landing_page_id, 'main' AS origin, 0 AS origin_rank, 0 AS edition_pos,
+           f.page_id, f.anchor_pos, f.href, f.file_name, f.period_key
+    FROM landing l JOIN first_links f ON f.page_id = l.page_id
+    UNION ALL
+    SELECT fo.landing_page_id, 'previous', 1, fo.anchor_pos,
+           f.page_id, f.anchor_pos, f.href, f.file_name, f.period_key
+    FROM followed fo JOIN first_links f ON f.page_id = fo.edition_page_id
+  )
 )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,31 +59,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[tuple[int, str]] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
-    """Make a Python package importable on the executors (once per session).
+    """Make a Python package importable on the executors (once per application).
 
     Operators that run Python on executors (`mapInArrow`, `mapInPandas`,
-    `applyInPandas`) call this; the package is zipped into the shared folder
-    and added with `addPyFile`.  Defaults to this library's package.
+    `applyInPandas`) call this.  The package is zipped in a temporary folder of
+    the driver, and `addPyFile` hands the archive to every executor, whatever
+    file system the shared folder is on.  Defaults to this library's package.
     """
-    import zipfile
-
     sc = spark.sparkContext
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
-    key = (id(sc), package_dir)
+    key = (sc.applicationId, package_dir)
     if key in _SHIPPED:
         return
     base = os.path.dirname(package_dir)
-    target = new_work_dir(spark, "pyfiles").replace("file:", "")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, os.path.basename(package_dir) + ".zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="feedsmith-"), os.path.basename(package_dir) + ".zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, base))
     sc.addPyFile(archive)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.llm import decontamination
 from feedsmith.llm.jaccard_join import jaccard_components
+from feedsmith.llm.quality import apply_quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document's text and whether the quality rules keep it."""
+    judged = apply_quality_rules(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"),
+                                 carry=["doc_id"])
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "failed_rules")

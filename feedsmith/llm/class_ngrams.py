@@ -49,7 +49,7 @@ class ClassModel:
 
     words: np.ndarray  # hashes of the shared words, sorted
     counts: np.ndarray
-    units: np.ndarray  # of each shared word: its clustered unit, or -1
+    units: np.ndarray  # of each shared word: its own unit, or -1
     classes: np.ndarray  # of each unit
     unit_logs: np.ndarray  # log10 probability of a unit in its class
     class_logs: np.ndarray  # log10 probability of a class after a class
@@ -224,7 +224,10 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     classes[order] = np.arange(len(pairs)) % n_classes
     member = np.eye(n_classes)[classes]
     joint = member.T @ pairs @ member
-    flow = lambda x: x * np.log(np.maximum(x, 1))
+
+    def flow(x: np.ndarray) -> np.ndarray:
+        return x * np.log(np.maximum(x, 1))
+
     for _ in range(sweeps):
         moved = 0
         for unit in order:
@@ -239,7 +242,7 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
             joint[own] -= out
             joint[:, own] -= into
             joint[own, own] -= loop
-            left, right = joint.sum(1), joint.sum(0)
+            left, right = joint.sum(1) + into, joint.sum(0) + out
             # change of the likelihood when the unit joins each class
             gain = (flow(joint + out) - flow(joint)).sum(1) + (flow(joint + into[:, None]) - flow(joint)).sum(0)
             both = np.diag(joint)
@@ -255,3 +258,143 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
         if not moved:
             break
     return classes
+
+
+def train(texts: DataFrame, counted: DataFrame) -> ClassModel:
+    """Fit the class model on a one-column frame of texts and their word counts."""
+    steps, ending_tokens, ending_words = _summary(counted)
+    words, counts, endings = _frequent_words(counted, steps)
+    own = np.argsort(-counts, kind="stable")[:CLUSTERED_WORDS]
+    units = np.full(len(words), -1)
+    units[own] = ENDINGS + np.arange(len(own))
+    pairs = _neighbours(texts, words, units, ENDINGS + CLUSTERED_WORDS)
+    classes = exchange_clusters(pairs)
+    member = np.eye(CLASSES)[classes]
+    joint = member.T @ pairs @ member
+    unit_counts = pairs.sum(0)
+    class_counts = np.bincount(classes, unit_counts + 1, CLASSES)
+    rest_tokens = ending_tokens - np.bincount(endings[own], counts[own], ENDINGS)
+    rest_words = ending_words - np.bincount(endings[own], minlength=ENDINGS)
+    return ClassModel(
+        words, counts, units, classes, np.log10((unit_counts + 1) / class_counts[classes]),
+        np.log10((joint + 1) / (joint + 1).sum(1, keepdims=True)), np.log10(rest_tokens + rest_words + 1),
+        int(ending_tokens.sum()), int(ending_words.sum()))
+
+
+SCAN_SCHEMA = "block string, bucket int, words binary, rows binary, doc_ids binary, sums binary"
+
+
+def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score every text with a model trained on the texts that are not `held_out`.
+
+    Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
+    base_score (unigram counts plus one) and score (the class model), both as log10
+    probabilities of the whole text.  Words are runs without white space, A-Z folded; each
+    text ends with a closing token.  Null text counts as empty, a null `held_out` as false;
+    repeated rows are scored one by one, other columns ignored, an empty table gives an
+    empty result.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       F.col(text_col).alias("text"))
+    n_buckets = _bucket_count(docs)
+    texts = docs.where("not held_out").select("text")
+    counted = count_words(texts, n_buckets)
+    model = train(texts, counted)
+    scanned = stored(docs.mapInArrow(_scanner(spark.sparkContext.broadcast(model), n_buckets), SCAN_SCHEMA), "scored-texts")
+    found = (scanned.where("bucket >= 0").select("bucket", "block", "words", "rows").groupBy("bucket")
+             .cogroup(counted.select("bucket", "words", "counts").groupBy("bucket"))
+             .applyInArrow(_look_up, "block string, rows binary, sums binary"))
+    whole = scanned.where("bucket < 0").select("block", "doc_ids", "rows", "sums")
+    parts = whole.unionByName(found.withColumn("doc_ids", F.lit(None).cast("binary")))
+    base = np.log10(model.total + model.distinct + 1)
+    return parts.groupBy("block").applyInArrow(_finish, (
+        "doc_id long, held_out boolean, n_tokens long, n_known long, log_sum double, class_score double")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("log_sum") - F.col("n_tokens") * F.lit(float(base))).alias("base_score"),
+        F.col("class_score").alias("score"))
+
+
+SUMS = ["held_out", "n_tokens", "n_known", "log_sum", "class_score"]
+
+
+def _scanner(shared, n_buckets: int):
+    """Score the shared words of each text in place, and pass on the others by bucket."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: ClassModel = shared.value
+        word_logs = np.log10(model.counts + 1.0)
+        part, number = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            sums, words, rows = [], [], []
+            for block in text_blocks(batch.column(2)):
+                hashes, endings, text = _tokens(block)
+                place, known = _lookup(model.words, hashes)
+                logs = np.where(known, word_logs[place], 0) if len(word_logs) else np.zeros(len(hashes))
+                units = _units(hashes, endings, model.words, model.units)
+                classes = model.classes[units]
+                first = np.r_[True, text[1:] != text[:-1]]
+                start = model.classes[_units(np.array([END]), np.zeros(1, int), model.words, model.units)[0]]
+                before = np.where(first, start, np.r_[start, classes[:-1]])
+                by_ending = units < ENDINGS
+                score = (model.class_logs[before, classes] + model.unit_logs[units]
+                         + np.where(by_ending, logs - model.ending_logs[endings], 0))
+                sums.append(np.stack([np.bincount(text, v, block.size) for v in (
+                    np.ones(len(text)), known.astype(float), logs, score)]))
+                words.append(hashes[~known])
+                rows.append((text[~known] + block.first).astype(np.uint32))
+            if not sums:
+                continue
+            ids = batch.column(0)
+            name = pa.scalar(f"{part}-{number}")
+            number += 1
+            held_out = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
+            whole = np.vstack([held_out, np.hstack(sums)])
+            valid = ids.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)
+            yield _scan_row(pa.array([name.as_py()]), pa.array([-1], pa.int32()), doc_ids=binary_column(
+                [np.concatenate([ids.fill_null(0).to_numpy(), valid])]), sums=binary_column([whole]))
+            words, rows = np.concatenate(words), np.concatenate(rows)
+            packed = _packed(_buckets(words, n_buckets), ["words", "rows"], [words, rows], block=name)
+            yield _scan_row(packed.column("block"), packed.column("bucket"), words=packed.column("words"),
+                            rows=packed.column("rows"))
+
+    return scan
+
+
+def _scan_row(block: pa.Array, bucket: pa.Array, **values: pa.Array) -> pa.RecordBatch:
+    names = ["words", "rows", "doc_ids", "sums"]
+    return pa.RecordBatch.from_arrays(
+        [block, bucket, *[values.get(n, pa.nulls(len(block), pa.binary())) for n in names]], ["block", "bucket", *names])
+
+
+def _look_up(key: tuple, asked: pa.Table, counted: pa.Table) -> pa.Table:
+    """For each block, the rows with words of this bucket: known tokens and the sum of log10 (count + 1)."""
+    words = _read(counted.column("words")[0], np.uint64) if len(counted) else np.empty(0, np.uint64)
+    logs = np.log10(_read(counted.column("counts")[0], np.int64) + 1.0) if len(counted) else np.empty(0)
+    rows, sums = [], []
+    for hashes, texts in zip(asked.column("words"), asked.column("rows"), strict=True):
+        place, known = _lookup(words, _read(hashes, np.uint64))
+        present, at = np.unique(_read(texts, np.uint32)[known], return_inverse=True)
+        rows.append(present)
+        sums.append(np.stack([np.bincount(at, minlength=len(present)).astype(float),
+                              np.bincount(at, logs[place[known]] if len(logs) else None, len(present))]))
+    return pa.table({"block": asked.column("block"), "rows": binary_column(rows), "sums": binary_column(sums)})
+
+
+def _finish(table: pa.Table) -> pa.Table:
+    """Join the parts of one block of texts."""
+    whole = next(i for i, ids in enumerate(table.column("doc_ids")) if ids.is_valid)
+    ids, valid = _read(table.column("doc_ids")[whole], np.int64).reshape(2, -1)
+    sums = _read(table.column("sums")[whole], float).reshape(len(SUMS), -1).copy()
+    for i, (rows, more) in enumerate(zip(table.column("rows"), table.column("sums"), strict=True)):
+        if i != whole:
+            known, logs = _read(more, float).reshape(2, -1)
+            rows = _read(rows, np.uint32)
+            sums[2, rows] += known
+            sums[3, rows] += logs
+            sums[4, rows] += logs
+    held_out, n_tokens, n_known, log_sum, class_score = sums
+    return pa.table({"doc_id": pa.array(ids, mask=valid == 0), "held_out": held_out > 0,
+                     "n_tokens": n_tokens.astype(np.int64), "n_known": np.round(n_known).astype(np.int64),
+                     "log_sum": log_sum, "class_score": class_score})

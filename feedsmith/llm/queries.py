@@ -2,21 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import decontamination
+from feedsmith.llm import decontamination, pieces
+from feedsmith.llm.class_ngrams import score_documents
 from feedsmith.llm.jaccard_join import jaccard_components
+from feedsmith.llm.line_dedup import drop_repeated_lines
+from feedsmith.llm.pii import personal_data
 from feedsmith.llm.quality import apply_quality_rules
+from feedsmith.llm.sharding import assign_shards
+
+BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's component of near duplicates: five-word shingles, Jaccard similarity 0.8 or more."""
-    return jaccard_components(_table(spark, tables_dir, "documents"))
+def model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the base kinds, and all spans."""
+    found = personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in BASE_KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document's text, and whether they decode to it exactly."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.encode(docs, pieces.load_model(model_path())).select(
+        "row.doc_id", F.size("ids").cast("long").alias("n_tokens"), "round_trip", "ids")
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of each document; a seventh of the documents, by id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(_table(spark, tables_dir, "documents"), held_out)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without lines that an earlier document, or an earlier place in it, already has."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs).select("row.doc_id", F.size("dropped").cast("long").alias("n_dropped"), "dropped", "text")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +77,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  carry=["doc_id"])
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "failed_rules")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's component of near duplicates: five-word shingles, Jaccard similarity 0.8 or more."""
+    return jaccard_components(_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty shards of near-equal bytes; shards of other numbers are not derived from them."""
+    return assign_shards(_table(spark, tables_dir, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

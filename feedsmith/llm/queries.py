@@ -34,9 +34,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = of_kinds(*BASE_KINDS)
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("row.doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
 

@@ -10,9 +10,10 @@ any partner must appear in one of the remaining short lists.
    estimated length alike for all documents.
 2. A second scan posts each class to its short lists only.  The lists with two
    or more classes are kept; equal lists are kept once.
-3. In each list the first class is compared with the others; confirmed links form
-   components.  Then only classes of different components that still share a
-   short list are compared, so a large group of near copies costs no all-pairs step.
+3. In each list the first class is compared with the others, starting with one partner
+   for each class; confirmed links form components.  Then only classes of different
+   components that still share a short list are compared, so a large group of near
+   copies costs no all-pairs step.
 4. A comparison merges short lists with a heap and probes the long ones by binary
    search, until the required overlap is reached or out of reach.
 """
@@ -65,11 +66,17 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
 
     lists = _shared_lists(docs, _list_lengths(scanned), size, percent)
     first = lists.groupBy("list").agg(F.min(F.struct("size_class", "node")).alias("lead"))
-    pairs = stored(_close_sizes(
+    stars = stored(_close_sizes(
         lists.join(first, "list").where("node <> lead.node")
         .select(F.col("lead.node").alias("a"), F.col("node").alias("b"), F.col("lead.size_class").alias("size_a"),
-                F.col("size_class").alias("size_b")), percent).distinct(), "jaccard-pairs")
-    links = stored(_similar(docs, classes, pairs, size, percent), "jaccard-links")
+                F.col("size_class").alias("size_b")), percent).select("a", "b").distinct(), "jaccard-stars")
+
+    # one partner for each class, then its others where the two are still apart
+    nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = stored(_similar(docs, classes, nearest, size, percent), "jaccard-links")
+    parts = connected_components(links)
+    apart = _apart(stars.join(nearest, ["a", "b"], "left_anti"), parts)
+    links = stored(links.unionByName(_similar(docs, classes, apart, size, percent)), "jaccard-links")
 
     placed = lists.join(connected_components(links).withColumnRenamed("component", "part"), "node", "left")
     placed = placed.withColumn("part", F.coalesce("part", "node"))
@@ -81,7 +88,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         left.join(right, "list").where("part_a < part_b")
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"),
                 F.col("size_class_a").alias("size_a"), F.col("size_class_b").alias("size_b")), percent)
-    tested = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = stored(rest.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "jaccard-pairs")
     links = stored(links.unionByName(_similar(docs, classes, rest, size, percent)), "jaccard-links")
 
@@ -98,6 +105,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
                     .otherwise(F.col("component_id")).alias("component_id")))
 
 
+def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends lie in different components."""
+    a, b = (parts.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")) for side in ("a", "b"))
+    placed = pairs.join(a, "a", "left").join(b, "b", "left")
+    placed = placed.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
+    return stored(placed.select("a", "b"), "jaccard-pairs")
+
+
 SUMMARY_SCHEMA = "doc_id long, n_shingles long, node long, cells int, counts binary"
 POSTING_SCHEMA = "bucket int, shingles binary, nodes binary, size_classes binary"
 SET_SCHEMA = "doc_id long, node long, shingles binary"
@@ -245,11 +260,10 @@ def _lists_of_bucket(table: pa.Table) -> pa.Table:
 def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the similarity, by their whole shingle sets."""
     needed = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-    needed = stored(needed, "jaccard-needed")
-    sets = _set_reader(docs, _document_filter(needed), size)
-    # rows sharing an id may have other texts; a class keeps one row of its own text
-    sets = sets.join(needed, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "shingles")
-    sets = stored(sets, "jaccard-texts")
+    needed = stored(needed.withColumnRenamed("doc_id", "chosen"), "jaccard-needed")
+    sets = _set_reader(docs, _document_filter(needed.select(F.col("chosen").alias("doc_id"))), size)
+    # the sets are shuffled once, by class; rows sharing the chosen id and text count once
+    sets = sets.join(needed, "node").where("doc_id = chosen").dropDuplicates(["node"]).select("node", "shingles")
     matched = (pairs.select("a", "b")
                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("partner")), "b")
                .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("query")), "a"))

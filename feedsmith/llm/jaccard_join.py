@@ -13,7 +13,8 @@ any partner must appear in one of the remaining short lists.
 3. In each list the first class is compared with the others, starting with one partner
    for each class; confirmed links form components.  Then only classes of different
    components that still share a short list are compared, so a large group of near
-   copies costs no all-pairs step.
+   copies costs no all-pairs step.  Sketches of the sets rule out most pairs that are
+   not similar, and none that are, before whole sets are fetched.
 4. A comparison merges short lists with a heap and probes the long ones by binary
    search, until the required overlap is reached or out of reach.
 """
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -39,6 +41,7 @@ CELL_GROUPS = 64
 BUCKETS_PER_PARTITION = 8
 POSTING_BLOCK = 2_000_000  # postings gathered before they are sent off
 SIZE_STEPS = 256  # size classes per doubling
+SKETCH_LONGS = 16  # 1,024 bits: the parity of a set's shingles in as many cells
 FILTER_BITS = 1 << 23  # bits of the document filter (1 MB, whatever the corpus)
 
 
@@ -61,15 +64,18 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     scanned = stored(docs.mapInArrow(_summarizer(size), SUMMARY_SCHEMA), "jaccard-sets")
     sets = scanned.where("cells is null").drop("cells", "counts")
-    classes = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-               .agg(F.min("doc_id").alias("doc_id")))
+    classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        "jaccard-classes")
+    sets = sets.drop("sketch")
 
     lists = _shared_lists(docs, _list_lengths(scanned), size, percent)
     first = lists.groupBy("list").agg(F.min(F.struct("size_class", "node")).alias("lead"))
-    stars = stored(_close_sizes(
+    stars = _close_sizes(
         lists.join(first, "list").where("node <> lead.node")
         .select(F.col("lead.node").alias("a"), F.col("node").alias("b"), F.col("lead.size_class").alias("size_a"),
-                F.col("size_class").alias("size_b")), percent).select("a", "b").distinct(), "jaccard-stars")
+                F.col("size_class").alias("size_b")), percent).select("a", "b").distinct()
+    stars = stored(_with_sketches(stars, classes).where(_may_be_similar(percent)).select("a", "b"), "jaccard-stars")
 
     # one partner for each class, then its others where the two are still apart
     nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
@@ -81,15 +87,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     placed = lists.join(connected_components(links).withColumnRenamed("component", "part"), "node", "left")
     placed = placed.withColumn("part", F.coalesce("part", "node"))
     mixed = placed.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = stored(placed.join(mixed.select("list"), "list"), "jaccard-mixed")
-    left, right = (placed.select("list", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size_class", "part")])
-                   for side in ("a", "b"))
-    rest = _close_sizes(
-        left.join(right, "list").where("part_a < part_b")
-        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"),
-                F.col("size_class_a").alias("size_a"), F.col("size_class_b").alias("size_b")), percent)
+    placed = placed.join(mixed.select("list"), "list").join(classes.select("node", "n_shingles", "sketch"), "node")
+    placed = stored(placed, "jaccard-mixed")
+    left, right = (placed.select("list", *[F.col(c).alias(f"{c.removesuffix('_shingles')}_{side}")
+                                           for c in ("node", "part", "n_shingles", "sketch")]) for side in ("a", "b"))
+    rest = (left.join(right, "list").where((F.col("part_a") < F.col("part_b")) & _may_be_similar(percent))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stored(rest.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "jaccard-pairs")
+    rest = stored(rest.distinct().join(tested, ["a", "b"], "left_anti"), "jaccard-pairs")
     links = stored(links.unionByName(_similar(docs, classes, rest, size, percent)), "jaccard-links")
 
     # a document is its class; rows sharing an id join their classes
@@ -113,7 +118,7 @@ def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return stored(placed.select("a", "b"), "jaccard-pairs")
 
 
-SUMMARY_SCHEMA = "doc_id long, n_shingles long, node long, cells int, counts binary"
+SUMMARY_SCHEMA = "doc_id long, n_shingles long, node long, sketch array<long>, cells int, counts binary"
 POSTING_SCHEMA = "bucket int, shingles binary, nodes binary, size_classes binary"
 SET_SCHEMA = "doc_id long, node long, shingles binary"
 LIST_SCHEMA = "list long, node long, size_class int"
@@ -129,6 +134,34 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(mix(mix(folded[:1]) + folded[1:2]) + folded[2:])[0].astype(np.int64))
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls into each of 64 * SKETCH_LONGS cells."""
+    n_cells = 64 * SKETCH_LONGS
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    cell = ((np.concatenate(sets) >> np.uint64(5)) % np.uint64(n_cells)).astype(np.int64)
+    odd = np.bincount(owner * n_cells + cell, minlength=len(sets) * n_cells) & 1
+    values = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCH_LONGS, pa.int32()), pa.array(values))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sketches of a and b allow the similarity.
+
+    Sets that differ in d shingles have sketches that differ in at most d bits, so no
+    similar pair is ruled out.
+    """
+    apart = reduce(Column.__add__, [
+        F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_LONGS)])
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
+def _with_sketches(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                          F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs
+
+
 def _size_class(sizes: np.ndarray) -> np.ndarray:
     return np.round(SIZE_STEPS * np.log2(np.maximum(sizes, 1))).astype(np.int32)
 
@@ -155,10 +188,11 @@ def _summarizer(size: int):
                 yield _batch(
                     SUMMARY_SCHEMA, batch.column(0).slice(block.first, block.size),
                     pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_hash(s) for s in sets], pa.int64()),
-                    pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()))
+                    _sketches(sets), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()))
         groups = list(counts.reshape(CELL_GROUPS, -1)) if counts.any() else []
         none = pa.nulls(len(groups), pa.int64())
-        yield _batch(SUMMARY_SCHEMA, none, none, none, pa.array(range(len(groups)), pa.int32()), binary_column(groups))
+        yield _batch(SUMMARY_SCHEMA, none, none, none, pa.nulls(len(groups), pa.list_(pa.int64())),
+                     pa.array(range(len(groups)), pa.int32()), binary_column(groups))
 
     return summarize
 
@@ -259,7 +293,7 @@ def _lists_of_bucket(table: pa.Table) -> pa.Table:
 
 def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the similarity, by their whole shingle sets."""
-    needed = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    needed = classes.select("node", "doc_id").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     needed = stored(needed.withColumnRenamed("doc_id", "chosen"), "jaccard-needed")
     sets = _set_reader(docs, _document_filter(needed.select(F.col("chosen").alias("doc_id"))), size)
     # the sets are shuffled once, by class; rows sharing the chosen id and text count once

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedsmith.config import DEFAULT_PROCESSOR, ProcessorConfig
 from feedsmith.functions.values import parse_cell
-from feedsmith.operators.joins import broadcast_if_small, spread_input
 
 
 def _has_data_suffix(file_name: Column, cfg: ProcessorConfig) -> Column:
@@ -104,7 +103,7 @@ def stage_file_rows(landed: DataFrame, file_rows: DataFrame,
     size allows, so the large line table is never shuffled here.
     """
     files = readable_files(landed, cfg).withColumnRenamed("path", "source_file")
-    lines = spread_input(file_rows.select("file_id", "row_num", "cells")).join(broadcast_if_small(files), "file_id")
+    lines = file_rows.select("file_id", "row_num", "cells").join(files, "file_id")
     malformed = F.size("cells") != F.col("header_len")
     values = [
         F.when(~malformed, parse_cell(F.try_element_at("cells", F.col(f"{m.target}_pos")), m.dtype))

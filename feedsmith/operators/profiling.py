@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions.periods import is_monthly_key, period_key
-from feedsmith.operators.joins import broadcast_if_small
 
 # Relative standard deviation of the HyperLogLog++ sketches; estimates stay
 # well inside 5% of the exact count.
@@ -72,7 +71,7 @@ def late_rows_by_file(tagged: DataFrame, landed: DataFrame, errors: DataFrame) -
                .join(errors.select(F.col("source_file").alias("path")), "path", "left_anti")
                .select("file_id", "period_key", F.col("period_key").cast("bigint").alias("_month")))
     valid = tagged.filter(F.col("reason").isNull()).select("file_id", "source_file", "date")
-    per_file = valid.join(broadcast_if_small(monthly), "file_id").groupBy("source_file", "period_key").agg(
+    per_file = valid.join(monthly, "file_id").groupBy("source_file", "period_key").agg(
         F.count(F.lit(1)).alias("valid_rows"),
         F.count_if(F.col("date") < F.col("_month")).alias("late_rows"),
         F.min("date").alias("earliest_date"))

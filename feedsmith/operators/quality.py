@@ -12,7 +12,9 @@ a single task, unlike a window partitioned by the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.config import (DEFAULT_PROCESSOR, DUPLICATE_REASON, MALFORMED_REASON,
@@ -76,20 +78,21 @@ def duplicate_rows(tagged: DataFrame, first: DataFrame,
 
     Joined to the one-row-per-key first occurrences; a key with very many
     lines is a skewed partition on the left side only, which adaptive
-    execution splits.  `same_values` compares the other value columns
+    execution splits.  Null keys equal each other.  `same_values` compares the other value columns
     null-safely, NaN equal to NaN.
     """
     keys = list(cfg.duplicate_keys)
     if not keys:
         return tagged.limit(0).select(*ORDER, *cfg.value_columns)
     values = [c for c in cfg.value_columns if c not in keys]
-    kept = first.select(*keys, "kept_file", "kept_row_num", *[F.col(c).alias(f"kept_{c}") for c in values])
+    kept = first.select(*[F.col(c).alias(f"kept_{c}") for c in keys + values], "kept_file", "kept_row_num")
+    same_key = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in keys])
     same = F.lit(True)
     for c in values:
         same = same & F.col(c).eqNullSafe(F.col(f"kept_{c}"))
     return (
         valid_rows(tagged)
-        .join(kept, keys)
+        .join(kept, same_key)
         .filter((F.col("source_file") != F.col("kept_file")) | (F.col("row_num") != F.col("kept_row_num")))
         .select(*ORDER, *keys, "kept_file", "kept_row_num", same.alias("same_values"),
                 *[c for c in values])

@@ -119,6 +119,7 @@ def process_landed_files_job(spark: SparkSession, tables_dir: str, output_dir: s
     summary = spark.createDataFrame([done.summary.first()], done.summary.schema)
     counts = summary.first()
     stamp = run_stamp()
+    summary.write.mode("errorifexists").json(f"{out}/processing_summary_{stamp}")
     q_path = write_quarantine(done.quarantine, out, stamp, cfg.value_columns, counts["rows_quarantined"])
     e_path = write_file_errors(done.errors, out, stamp, counts["files_failed"])
     return ProcessResult(done.clean, done.quarantine, done.errors, summary, q_path, e_path, f"{out}/tagged_lines")

@@ -55,6 +55,7 @@ class IndexWarehouse:
         self.entity_dir = f"{self.root}/{model.entity_table}"
         self.data_dir = f"{self.root}/{model.data_table}"
         self.loads_dir = f"{self.root}/_loads"
+        self._adopted = False  # whether stored rows still await their foreign-key check
 
     # -- schemas and versions --------------------------------------------------
 
@@ -69,14 +70,14 @@ class IndexWarehouse:
     def _versions(self, table_dir: str) -> list[str]:
         done = [n for n in self.fs.children(table_dir)
                 if n.startswith("v") and self.fs.exists(f"{table_dir}/{n}/_SUCCESS")]
-        return sorted(done)
+        return sorted(done, key=_version_number)
 
     def _current(self, table_dir: str) -> str | None:
         v = self._versions(table_dir)
         return f"{table_dir}/{v[-1]}" if v else None
 
     def _next_version(self, table_dir: str, load_id: str) -> str:
-        numbers = [int(n[1:7]) for n in self.fs.children(table_dir) if n.startswith("v") and n[1:7].isdigit()]
+        numbers = [_version_number(n) for n in self.fs.children(table_dir) if n.startswith("v")]
         return f"{table_dir}/v{(max(numbers) + 1 if numbers else 1):06d}-{load_id}"
 
     def has_entities(self) -> bool:
@@ -147,15 +148,23 @@ class IndexWarehouse:
         load_id = _new_id()
         self._write_entities(entities, load_id)
         self._write_measurements_version(measurements, load_id)
+        self._adopted = True
 
     # -- loads ---------------------------------------------------------------------
 
     def recover(self) -> list[str]:
-        """Replay staged measurement copies of loads that stopped before finishing."""
+        """Replay staged measurement copies of loads that stopped before finishing.
+
+        A copy belongs to the table version it was staged for; after the tables
+        were recreated it is left alone, so dropped rows stay dropped.
+        """
         replayed = []
+        current = self._current(self.data_dir)
         for load in self.fs.children(self.loads_dir):
             staged = f"{self.loads_dir}/{load}/measurements"
             if self.fs.exists(f"{staged}/_SUCCESS") and not self.fs.exists(f"{self.loads_dir}/{load}/_APPLIED"):
+                if self.fs.read_marker(f"{self.loads_dir}/{load}/_TABLE") != current.rsplit("/", 1)[-1]:
+                    continue
                 self._apply_staged(staged)
                 self.fs.write_marker(f"{self.loads_dir}/{load}/_APPLIED", load)
                 replayed.append(load)
@@ -193,10 +202,12 @@ class IndexWarehouse:
         current_e = self.entities()
         current_m = self.measurements()
         entities_after = W.upsert_frame(current_e, ents, id_keys)
-        # Entities are never deleted, so rows loaded earlier keep their item;
-        # only the batch's measurements need the foreign-key check.
-        if not W.orphan_measurements(meas, entities_after, m).isEmpty():
-            raise LoadRefused("batch measurements name items missing from the entity table")
+        # Entities are never deleted, so rows loaded earlier keep their item.
+        # Rows adopted from elsewhere are checked with the first batch.
+        unchecked = meas.unionByName(current_m) if self._adopted else meas
+        if not W.orphan_measurements(unchecked, entities_after, m).isEmpty():
+            raise LoadRefused("measurements name items missing from the entity table")
+        self._adopted = False
         hook("checked")
 
         # The touched months are bounded by the calendar, so broadcasting them
@@ -211,6 +222,7 @@ class IndexWarehouse:
         hook("entities")
 
         merged = W.upsert_frame(old, meas, m_keys)
+        self.fs.write_marker(f"{self.loads_dir}/{load_id}/_TABLE", self._current(self.data_dir).rsplit("/", 1)[-1])
         staged = f"{self.loads_dir}/{load_id}/measurements"
         (merged.repartitionByRange(m.date_column, m.id_column)
          .write.mode("errorifexists").partitionBy(m.date_column).parquet(staged))
@@ -229,5 +241,10 @@ class IndexWarehouse:
         return LoadReport(summary, stats, W.preview_tables(after_e, after_m, 5, m), load_id)
 
 
+def _version_number(name: str) -> int:
+    """The number in a version folder's name, `v<number>-<load>`."""
+    return int(name[1:].split("-")[0])
+
+
 def _new_id() -> str:
     return uuid.uuid4().hex[:12]

@@ -201,10 +201,8 @@ def decode_landing(spark: SparkSession, root: str, chosen: DataFrame | None = No
     """Decode every file under `root`; one record per landed file or data line.
 
     `chosen` (archive_path, member_name) names the archive members to decode;
-    it is grouped per archive and broadcast when small, so file bytes are
-    never shuffled.
+    it is grouped per archive.
     """
-    from feedsmith.operators.joins import broadcast_if_small
     from feedsmith.session import ship_package
 
     ship_package(spark)
@@ -218,7 +216,7 @@ def decode_landing(spark: SparkSession, root: str, chosen: DataFrame | None = No
     if chosen is not None:
         per_archive = chosen.groupBy(F.col("archive_path").alias("path")).agg(
             F.collect_set("member_name").alias("chosen"))
-        raw = raw.join(broadcast_if_small(per_archive), "path", "left")
+        raw = raw.join(per_archive, "path", "left")
     decoded = raw.mapInArrow(_decode_batches, DECODED_DDL)
     if hidden:
         names = spark.createDataFrame([(p,) for p in hidden], "uri string")

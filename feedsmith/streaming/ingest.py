@@ -81,7 +81,10 @@ class StreamingIngest:
         rejected = lines.filter(F.col("reason").isNotNull()).select(
             "source_file", "row_num", "reason", "date", "item_id", "item_desc", "item_index")
         valid = lines.filter(F.col("reason").isNull())
-        dups = valid.join(first.select("date", "item_id", "kept_file", "kept_row_num"), ["date", "item_id"]).filter(
+        kept = first.select(F.col("date").alias("kept_date"), F.col("item_id").alias("kept_item"), "kept_file",
+                            "kept_row_num")
+        same_key = F.col("date").eqNullSafe(F.col("kept_date")) & F.col("item_id").eqNullSafe(F.col("kept_item"))
+        dups = valid.join(kept, same_key).filter(
             (F.col("source_file") != F.col("kept_file")) | (F.col("row_num") != F.col("kept_row_num"))).select(
             "source_file", "row_num", F.lit(DUPLICATE_REASON).alias("reason"), "date", "item_id", "item_desc",
             "item_index")

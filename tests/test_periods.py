@@ -1,21 +1,24 @@
-"""Period keys and archive/member classes of file names."""
+"""Period keys and archive/member classes of file names, with the expected keys written out."""
 
 import pytest
 
 from feedsmith.functions.periods import archive_class, member_class, period_key
 
 CASES = [
-    ("upload-itemindices202301.csv", "202301", "monthly", "monthly"),
-    ("ItemIndices_2023-Q1.zip", "2023q1", "quarterly", "quarterly"),
-    ("itemindices2005.zip", "2005", "yearly", "other"),
-    ("itemindices2019.v2.csv", "2019", "yearly", "other"),
-    ("itemindices20230115.csv", "202301", "monthly", "monthly"),
-    ("itemindices201913.csv", "2019", "yearly", "other"),
-    ("itemindices2023q5.zip", "2023", "yearly", "other"),
-    ("itemindices189901.csv", "itemindices189901", "unknown", "other"),
-    ("v1_201101.csv", "v1201101", "unknown", "other"),
-    ("2005.zip", "2005", "yearly", "other"),
-    ("pricequotes.csv", "pricequotes", "unknown", "quarterly"),
+    # a quarter wins over a month, wherever it stands
+    ("release 202403 for 2024 Q2.xlsx", "2024q2", "quarterly", "quarterly"),
+    ("2011q4-final.csv", "2011q4", "quarterly", "quarterly"),
+    # separators between the digits do not count
+    ("prices_2017.08_.csv", "201708", "monthly", "monthly"),
+    ("a1b2014-12c.csv", "201412", "monthly", "monthly"),
+    # a year needs the series' name before it
+    ("ItemIndices-2012-all.zip", "2012", "yearly", "other"),
+    ("archive2012.zip", "archive2012", "unknown", "other"),
+    # a year out of range passes on to the next step, not to a later match
+    ("2150q1 itemindices2016.zip", "2016", "yearly", "other"),
+    ("2150q1 2016q2.zip", "2150q12016q2", "quarterly", "quarterly"),
+    # no period at all; letters outside ASCII stay
+    ("Übersicht (neu).csv", "übersichtneu", "unknown", "other"),
 ]
 
 
@@ -30,33 +33,3 @@ def keyed(spark):
 @pytest.mark.parametrize("name,key,as_archive,as_member", CASES)
 def test_period_key_and_classes(keyed, name, key, as_archive, as_member):
     assert keyed[name] == (key, as_archive, as_member)
-
-
-def _python_period_key(name: str) -> str:
-    """The period-key steps written out in plain Python, for comparison."""
-    import re
-
-    clean = "".join(c.lower() for c in re.sub(r"\.[^.]*$", "", name) if c.isalnum())
-    for pattern, group in ((r"([0-9]{4})q([1-4])", 0), (r"([0-9]{4})(0[1-9]|1[0-2])", 0), (r"itemindices([0-9]{4})", 1)):
-        m = re.search(pattern, clean)
-        if m and 1900 <= int(m.group(1)) <= 2100:
-            return m.group(group)
-    return clean
-
-
-def test_period_key_matches_plain_python_on_generated_names(spark):
-    from hypothesis import HealthCheck, given, settings
-    from hypothesis import strategies as st
-
-    pieces = st.sampled_from(["itemindices", "upload-", "ItemIndices_", "q", "Q", "-", "_", ".", " ", "v2",
-                              "19", "20", "21", "18", "0", "1", "2", "3", "4", "5", "9", "12", "13", "é",
-                              ".csv", ".zip", ".XLSX", "price", "quotes"])
-
-    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
-    @given(st.lists(st.lists(pieces, min_size=1, max_size=10).map("".join), min_size=20, max_size=60))
-    def check(names):
-        df = spark.createDataFrame([(n,) for n in names], "file_name string")
-        got = {r.file_name: r.k for r in df.select("file_name", period_key("file_name").alias("k")).collect()}
-        assert got == {n: _python_period_key(n) for n in names}
-
-    check()

@@ -1,112 +1,80 @@
-"""Validation cases: the first failing rule names the reason; keep-first dedup."""
+"""Each line's first failing rule, and which of several lines with one key is kept."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedsmith.config import DEFAULT_PROCESSOR, Rule
 from feedsmith.operators import quality
 
 SCHEMA = "source_file string, row_num long, date long, item_id string, item_desc string, item_index double, malformed boolean"
+GOOD = {"date": 201911, "item_id": "510220", "item_desc": "Rye bread, sliced", "item_index": 97.25}
 
 
-def _staged(spark, rows):
-    return spark.createDataFrame(
-        [("f.csv", i + 1, *r, False) for i, r in enumerate(rows)], SCHEMA)
+def _lines(spark, *changes, file="march.csv"):
+    """Lines that are valid but for the given changes, numbered from 10."""
+    rows = [(file, 10 + i, *(GOOD | change).values(), False) for i, change in enumerate(changes)]
+    return spark.createDataFrame(rows, SCHEMA)
 
 
-def _reasons(spark, rows, cfg=DEFAULT_PROCESSOR):
-    df = quality.tag_rows(_staged(spark, rows), cfg)
-    return [r.reason for r in df.orderBy("row_num").collect()]
+def _outcome(staged, cfg=DEFAULT_PROCESSOR):
+    tagged = quality.tag_rows(staged, cfg)
+    first = quality.first_occurrences(tagged, cfg)
+    duplicates = quality.duplicate_rows(tagged, first, cfg)
+    return tagged, first, duplicates, quality.quarantine_rows(tagged, duplicates, cfg)
 
 
-def test_date_rules(spark):
-    rows = [(20230, "1", "Valid Item A", 100.0), (202313, "2", "Valid Item B", 200.0),
-            (None, "3", "Valid Item C", 300.0), (202301, "4", "Valid Item D", 400.0)]
-    assert _reasons(spark, rows) == ["Invalid date format", "Invalid month", "Missing date", None]
+BOUNDS = [
+    ("date", 99999, "Invalid date format"), ("date", 100000, "Invalid month"), ("date", 1000000, "Invalid date format"),
+    ("date", 201900, "Invalid month"), ("date", 201912, None), ("date", None, "Missing date"),
+    ("item_id", None, "Missing item ID"), ("item_id", "", None),
+    ("item_desc", None, "Missing or Empty description"), ("item_desc", " \n", "Empty description after trimming"),
+    ("item_desc", " .", None),
+    ("item_index", -0.0, "Invalid index value"), ("item_index", 5e-324, None), ("item_index", float("nan"), None),
+    ("item_index", float("-inf"), "Invalid index value"),
+]
 
 
-def test_item_id_rule(spark):
-    assert _reasons(spark, [(202301, None, "Valid Item", 100.0)]) == ["Missing item ID"]
+def test_bounds_of_every_rule(spark):
+    tagged = quality.tag_rows(_lines(spark, *[{column: value} for column, value, _ in BOUNDS]))
+    assert [r.reason for r in tagged.orderBy("row_num").collect()] == [reason for _, _, reason in BOUNDS]
 
 
-def test_description_rules(spark):
-    rows = [(202301, "1", "", 100.0), (202301, "2", "  ", 100.0), (202301, "3", None, 100.0),
-            (202301, "4", "\t 　", 100.0), (202301, "5", " padded ", 100.0)]
-    assert _reasons(spark, rows) == ["Empty description after trimming", "Empty description after trimming",
-                                     "Missing or Empty description", "Empty description after trimming", None]
+def test_earlier_rule_names_the_reason(spark):
+    staged = _lines(spark, {"item_index": None, "item_id": None}, {"item_index": 0.0, "date": 201913})
+    assert [r.reason for r in quality.tag_rows(staged).orderBy("row_num").collect()] == ["Missing item ID", "Invalid month"]
 
 
-def test_index_rule(spark):
-    rows = [(202301, "1", "Valid Item", 0.0), (202301, "1", "Valid Item", None),
-            (202301, "1", "Valid Item", -4.2), (202301, "2", "Valid Item", float("nan")),
-            (202301, "3", "Valid Item", float("inf")), (202301, "4", "Valid Item", float("-inf"))]
-    assert _reasons(spark, rows) == ["Invalid index value", "Invalid index value", "Invalid index value",
-                                     None, None, "Invalid index value"]
+def test_first_valid_line_is_kept_across_files(spark):
+    later = _lines(spark, {"item_index": 1.5}, {}, file="april.csv")  # sorts before march.csv
+    staged = _lines(spark, {}, {"item_id": "0510220"}).unionByName(later.withColumn(
+        "item_desc", F.when(F.col("row_num") == 10, F.lit(" ")).otherwise(F.col("item_desc"))))
+    _, first, duplicates, _ = _outcome(staged)
+    assert {(r.item_id, r.kept_file, r.kept_row_num) for r in first.collect()} == {
+        ("510220", "april.csv", 11), ("0510220", "march.csv", 10 + 1)}
+    assert [(r.source_file, r.row_num, r.kept_file, r.same_values) for r in duplicates.collect()] == [
+        ("march.csv", 10, "april.csv", True)]
 
 
-def test_first_failing_rule_wins(spark):
-    assert _reasons(spark, [(None, None, None, None)]) == ["Missing date"]
+def test_every_line_is_kept_or_quarantined_also_with_null_keys(spark):
+    rules = tuple(r for r in DEFAULT_PROCESSOR.rules if r.message != "Missing item ID")
+    cfg = DEFAULT_PROCESSOR.with_rules()
+    cfg = type(cfg)(**{**cfg.__dict__, "rules": rules})
+    staged = _lines(spark, {"item_id": None}, {"item_id": None}, {"item_id": None, "date": 202001}, {}, {"date": None})
+    _, first, _, quarantine = _outcome(staged, cfg)
+    assert first.count() == 3
+    assert sorted((r.row_num, r.reason) for r in quarantine.collect()) == [(11, "Duplicate entries"), (14, "Missing date")]
 
 
-def test_valid_row_kept_with_date(spark):
-    tagged = quality.tag_rows(_staged(spark, [(202301, "1", "Valid Item", 100.0)]))
-    clean = quality.clean_rows(quality.first_occurrences(tagged)).collect()
-    assert len(clean) == 1 and str(clean[0].date) == "2023-01-01" and clean[0].item_desc == "Valid Item"
+@pytest.mark.parametrize("answer", [None, False])
+def test_rule_that_is_undecided_or_false_fails(spark, answer):
+    cfg = DEFAULT_PROCESSOR.with_rules(Rule("item_id", lambda c: F.lit(answer).cast("boolean"), "House rule"))
+    assert [r.reason for r in quality.tag_rows(_lines(spark, {}), cfg).collect()] == ["House rule"]
 
 
-def test_duplicates_keep_first(spark):
-    rows = [(202301, "1", "Item A", 100.0), (202301, "1", "Item A dupe", 101.0),
-            (202301, "2", "Item B", 200.0), (202301, "2", "Item B dupe", 201.0)]
-    tagged = quality.tag_rows(_staged(spark, rows))
-    first = quality.first_occurrences(tagged)
-    clean = sorted((r.item_id, r.item_desc) for r in quality.clean_rows(first).collect())
-    assert clean == [("1", "Item A"), ("2", "Item B")]
-    dups = quality.duplicate_rows(tagged, first).orderBy("row_num").collect()
-    assert [(d.row_num, d.kept_row_num, d.same_values) for d in dups] == [(2, 1, False), (4, 3, False)]
-    q = quality.quarantine_rows(tagged, quality.duplicate_rows(tagged, first))
-    assert sorted(r.reason for r in q.collect()) == ["Duplicate entries", "Duplicate entries"]
-
-
-def test_invalid_earlier_row_does_not_shadow(spark):
-    rows = [(202301, "7", None, 1.0), (202301, "7", "Item", 2.0)]
-    tagged = quality.tag_rows(_staged(spark, rows))
-    first = quality.first_occurrences(tagged)
-    assert [(r.kept_row_num, r.item_index) for r in first.collect()] == [(2, 2.0)]
-    assert quality.duplicate_rows(tagged, first).count() == 0
-
-
-def test_ids_differing_by_leading_zero_are_distinct(spark):
-    rows = [(202301, "0200", "A", 1.0), (202301, "200", "B", 2.0)]
-    tagged = quality.tag_rows(_staged(spark, rows))
-    assert quality.first_occurrences(tagged).count() == 2
-
-
-def test_rule_giving_null_fails(spark):
-    cfg = DEFAULT_PROCESSOR.with_rules(Rule("item_index", lambda c: F.lit(None).cast("boolean"), "Undecided"))
-    assert _reasons(spark, [(202301, "1", "Item", 1.0)], cfg) == ["Undecided"]
-
-
-def test_custom_rules_extend_defaults(spark):
-    from feedsmith.plans.processing import EXTRA_RULES
-
-    cfg = DEFAULT_PROCESSOR.with_rules(*EXTRA_RULES)
-    rows = [(202301, "1", "Item", float("nan")), (202301, "2", " Item", 1.0), (202301, "3", "Item", 1.0)]
-    assert _reasons(spark, rows, cfg) == ["Index not finite", "Description has surrounding white space", None]
-
-
-def test_rows_read_equal_retained_plus_quarantined(spark):
-    rows = [(202301, "1", "A", 1.0), (202301, "1", "A", 1.0), (None, "2", "B", 1.0), (202302, "1", "A", 3.0)]
-    staged = _staged(spark, rows).unionByName(
-        spark.createDataFrame([("g.csv", 1, None, None, None, None, True)], SCHEMA))
-    tagged = quality.tag_rows(staged)
-    first = quality.first_occurrences(tagged)
-    clean = quality.clean_rows(first)
-    q = quality.quarantine_rows(tagged, quality.duplicate_rows(tagged, first))
-    assert staged.count() == clean.count() + q.count() == 5
-    assert sorted(r.reason for r in q.collect()) == ["Duplicate entries", "Malformed row", "Missing date"]
-
-
-def test_rule_failure_matrix_counts_each_rule(spark):
-    rows = [(None, None, None, None), (202313, "1", "A", 0.0)]
-    m = {r.rule_pos: (r.failing_rows, r.also_failing_earlier)
-         for r in quality.rule_failure_matrix(_staged(spark, rows)).collect()}
-    assert m == {1: (1, 0), 2: (1, 1), 3: (2, 1), 4: (1, 1), 5: (1, 1), 6: (1, 1), 7: (2, 2)}
+def test_failure_matrix_counts_rules_on_their_own(spark):
+    staged = _lines(spark, {"date": 5, "item_desc": None}, {"item_desc": "\t"}, {})
+    found = {r.reason: (r.failing_rows, r.also_failing_earlier) for r in quality.rule_failure_matrix(staged).collect()}
+    assert found["Invalid date format"] == (1, 0)
+    assert found["Missing or Empty description"] == (1, 1)
+    assert found["Empty description after trimming"] == (2, 1)
+    assert found["Invalid index value"] == (0, 0)

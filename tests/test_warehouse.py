@@ -1,122 +1,109 @@
-"""Loads into the versioned table store, with a user-defined table model."""
+"""Loads into the versioned table store, with a table model of the test's own."""
+
+import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedsmith.config import TableModel
 from feedsmith.operators import warehouse as W
 from feedsmith.plans.warehouse import IndexWarehouse, LoadRefused
 
-MODEL = TableModel(
-    entity_columns=(("name", "string"), ("category", "string")),
-    measurement_columns=(("price", "float"), ("quantity", "int")),
-)
-INPUT = "item_id string, date string, name string, category string, price double, quantity long"
-FIRST = [("A001", "2023-01-01", "Apple", "Fruit", 1.0, 100), ("A002", "2023-01-01", "Banana", "Fruit", 0.5, 150),
-         ("A001", "2023-01-02", "Apple", "Fruit", 1.1, 90), ("A002", "2023-01-02", "Banana", "Fruit", 0.6, 140)]
-
-
-def _load(spark, wh, rows, model=MODEL):
-    df = spark.createDataFrame(rows, INPUT)
-    return wh.load(W.batch_entities(df, model), W.batch_measurements(df, model))
-
-
-def _summary(report):
-    return {r.table_role: (r.new_rows, r.updated_rows, r.rows_after) for r in report.summary.collect()}
+# hourly readings would be another feed; here a station has a label and monthly levels
+MODEL = TableModel(entity_columns=(("label", "string"),), measurement_columns=(("level", "float"), ("samples", "int")))
+STATIONS = "item_id string, label string"
+LEVELS = "date date, item_id string, level double, samples int"
+MAY, JUNE = dt.date(2021, 5, 1), dt.date(2021, 6, 1)
 
 
 @pytest.fixture()
 def wh(spark, scratch):
-    w = IndexWarehouse(spark, scratch, MODEL)
-    w.ensure_tables()
-    return w
+    return IndexWarehouse(spark, scratch, MODEL)
 
 
-def test_ensure_creates_both_tables(spark, wh):
-    report = {r.table_role: (r.created, r.rows) for r in wh.ensure_tables().collect()}
-    assert report == {"entity": (False, 0), "measurement": (False, 0)}
-    assert wh.entities().columns == ["item_id", "name", "category"]
-    assert dict(wh.measurements().dtypes) == {"date": "date", "item_id": "string", "price": "float", "quantity": "int"}
+def _load(spark, wh, stations, levels, **options):
+    return wh.load(spark.createDataFrame(stations, STATIONS), spark.createDataFrame(levels, LEVELS), **options)
 
 
-def test_insert_and_revision(spark, wh):
-    assert _summary(_load(spark, wh, FIRST)) == {"entity": (2, 0, 2), "measurement": (4, 0, 4)}
-    prices = {(str(r.date), r.item_id): r.price for r in wh.measurements().collect()}
-    assert prices[("2023-01-02", "A001")] == pytest.approx(1.1, rel=1e-5)
-    revision = [("A001", "2023-01-01", "Apple", "Fruit", 2.0, 200)]
-    assert _summary(_load(spark, wh, revision)) == {"entity": (0, 0, 2), "measurement": (0, 1, 4)}
-    row = wh.measurements().filter((F.col("item_id") == "A001") & (F.col("date") == "2023-01-01")).collect()
-    assert [(r.price, r.quantity) for r in row] == [(2.0, 200)]
+def _levels(wh):
+    return {(r.date, r.item_id): round(r.level, 4) for r in wh.measurements().collect()}
 
 
-def test_reload_changes_nothing(spark, wh):
-    _load(spark, wh, FIRST)
-    assert _summary(_load(spark, wh, FIRST)) == {"entity": (0, 0, 2), "measurement": (0, 0, 4)}
+def _counts(report):
+    return {r.table_role: (r.new_rows, r.updated_rows, r.rows_after) for r in report.summary.collect()}
 
 
-def test_within_tolerance_is_written_but_not_counted(spark, wh):
-    _load(spark, wh, FIRST)
-    nudged = [("A001", "2023-01-01", "Apple", "Fruit", 1.0005, 100)]
-    assert _summary(_load(spark, wh, nudged))["measurement"] == (0, 0, 4)
-    price = wh.measurements().filter((F.col("item_id") == "A001") & (F.col("date") == "2023-01-01")).first().price
-    assert price == pytest.approx(1.0005, rel=1e-6)
+def test_upsert_adds_replaces_and_keeps(spark, wh):
+    report = _load(spark, wh, [("n1", "North"), ("s1", "South")], [(MAY, "n1", 3.5, 9), (MAY, "s1", 4.0, 9)])
+    assert _counts(report) == {"entity": (2, 0, 2), "measurement": (2, 0, 2)}
+    report = _load(spark, wh, [("n1", "North pier")], [(MAY, "n1", 3.75, 9), (JUNE, "n1", 3.0, 8)])
+    assert _counts(report) == {"entity": (0, 1, 2), "measurement": (1, 1, 3)}
+    assert _levels(wh) == {(MAY, "n1"): 3.75, (MAY, "s1"): 4.0, (JUNE, "n1"): 3.0}
+    again = _load(spark, wh, [("n1", "North pier")], [(MAY, "n1", 3.75, 9), (JUNE, "n1", 3.0, 8)])
+    assert _counts(again) == {"entity": (0, 0, 2), "measurement": (0, 0, 3)}
 
 
-def test_untouched_rows_of_touched_months_survive(spark, wh):
-    _load(spark, wh, FIRST)
-    _load(spark, wh, [("A003", "2023-01-01", "Cherry", "Fruit", 3.0, 1)])
-    assert wh.measurements().count() == 5
-    assert wh.entities().count() == 3
+def test_change_within_tolerance_is_written_but_not_counted(spark, wh):
+    _load(spark, wh, [("n1", "North")], [(MAY, "n1", 3.5, 9)])
+    assert _counts(_load(spark, wh, [("n1", "North")], [(MAY, "n1", 3.5004, 9)]))["measurement"] == (0, 0, 1)
+    assert _levels(wh) == {(MAY, "n1"): 3.5004}
 
 
-def test_missing_columns_raise(spark, wh):
-    df = spark.createDataFrame([("A003", "2023-01-01", 1.0, 100)], "item_id string, date string, price double, quantity long")
-    with pytest.raises(Exception):
-        wh.load(W.batch_entities(df, MODEL), W.batch_measurements(df, MODEL))
+@pytest.mark.parametrize("levels", [
+    [(MAY, "unknown", 1.0, 1)], [(MAY, "n1", 1.0, 1), (MAY, "n1", 2.0, 1)], [(None, "n1", 1.0, 1)]])
+def test_refuses_orphans_and_bad_keys_before_writing(spark, wh, levels):
+    _load(spark, wh, [("n1", "North")], [(JUNE, "n1", 3.5, 9)])
+    with pytest.raises(LoadRefused):
+        _load(spark, wh, [("n2", "New")], levels)
+    assert _levels(wh) == {(JUNE, "n1"): 3.5} and wh.entities().count() == 1
 
 
-def test_orphan_measurement_refused_before_any_write(spark, wh):
-    _load(spark, wh, FIRST)
-    ents = spark.createDataFrame([("A001", "Apple", "Fruit")], "item_id string, name string, category string")
-    meas = spark.createDataFrame([("2023-02-01", "Z999", 1.0, 1)], "date string, item_id string, price double, quantity long")
+def test_stored_orphan_stops_the_first_load(spark, wh):
+    wh.adopt(spark.createDataFrame([("n1", "North")], STATIONS), spark.createDataFrame([(MAY, "lost", 1.0, 1)], LEVELS))
     with pytest.raises(LoadRefused):
-        wh.load(ents, meas)
-    assert wh.measurements().count() == 4
+        _load(spark, wh, [("n1", "North")], [(JUNE, "n1", 3.5, 9)])
+    _load(spark, wh, [("lost", "Found again")], [(JUNE, "n1", 3.5, 9)])
+    assert set(_levels(wh)) == {(MAY, "lost"), (JUNE, "n1")}
 
 
-def test_repeated_batch_key_refused(spark, wh):
-    rows = FIRST + [("A001", "2023-01-01", "Apple", "Fruit", 9.0, 1)]
-    df = spark.createDataFrame(rows, INPUT)
-    with pytest.raises(LoadRefused):
-        wh.load(W.batch_entities(df, MODEL), W.conform_measurements(df, MODEL))
+class Stopped(Exception):
+    """Raised by the tests in the middle of a load."""
+
+
+def _stop_at(stage):
+    def hook(reached):
+        if reached == stage:
+            raise Stopped
+
+    return hook
 
 
-def test_restart_after_entities_written(spark, wh):
-    class Stop(Exception):
-        pass
+def test_stopped_load_is_finished_by_the_next(spark, wh):
+    with pytest.raises(Stopped):
+        _load(spark, wh, [("n1", "North")], [(MAY, "n1", 3.5, 9)], on_stage=_stop_at("staged"))
+    assert _levels(wh) == {}
+    _load(spark, wh, [("n1", "North")], [(JUNE, "n1", 3.0, 9)])
+    assert _levels(wh) == {(MAY, "n1"): 3.5, (JUNE, "n1"): 3.0}
 
-    def stop(stage):
-        if stage == "staged":
-            raise Stop()
 
-    df = spark.createDataFrame(FIRST, INPUT)
-    with pytest.raises(Stop):
-        wh.load(W.batch_entities(df, MODEL), W.batch_measurements(df, MODEL), on_stage=stop)
-    assert wh.entities().count() == 2 and wh.measurements().count() == 0
-    assert wh.recover()
-    assert wh.measurements().count() == 4
-    assert _summary(_load(spark, wh, FIRST)) == {"entity": (0, 0, 2), "measurement": (0, 0, 4)}
+def test_rows_dropped_by_a_recreate_stay_dropped(spark, wh):
+    with pytest.raises(Stopped):
+        _load(spark, wh, [("n1", "North")], [(MAY, "n1", 3.5, 9)], on_stage=_stop_at("staged"))
+    report = wh.ensure_tables(force_recreate=True).collect()
+    assert {(r.table_role, r.created, r.rows) for r in report} == {("entity", True, 0), ("measurement", True, 0)}
+    _load(spark, wh, [("s1", "South")], [(JUNE, "s1", 4.0, 9)])
+    assert _levels(wh) == {(JUNE, "s1"): 4.0}
 
 
-def test_force_recreate_empties_tables(spark, wh):
-    _load(spark, wh, FIRST)
-    report = {r.table_role: (r.created, r.rows) for r in wh.ensure_tables(force_recreate=True).collect()}
-    assert report == {"entity": (True, 0), "measurement": (True, 0)}
+def test_versions_sort_by_number(spark, wh, monkeypatch):
+    monkeypatch.setattr(wh.fs, "children", lambda path: ["v1000000-b", "v999999-a", "v000002-c"])
+    monkeypatch.setattr(wh.fs, "exists", lambda path: True)
+    assert wh._current("t") == "t/v1000000-b" and wh._next_version("t", "d") == "t/v1000001-d"
 
 
-def test_change_detection_with_nan_and_infinity(spark):
-    rows = [(1, 1.0, 1.0005), (2, 1.0, 1.01), (3, float("nan"), float("nan")), (4, float("nan"), 1.0),
-            (5, float("inf"), float("inf")), (6, float("inf"), float("-inf")), (7, None, 1.0)]
-    df = spark.createDataFrame(rows, "k int, old_item_index float, new_item_index float")
-    got = {r.k: r.c for r in df.select("k", W.measurement_changed().alias("c")).collect()}
-    assert got == {1: False, 2: True, 3: False, 4: True, 5: False, 6: True, 7: False}
+def test_material_change_of_special_values(spark):
+    nan, inf = float("nan"), float("inf")
+    pairs = {(2.0, 2.002): True, (2.0, 2.0005): False, (nan, nan): False, (2.0, nan): True, (-inf, -inf): False,
+             (-inf, inf): True, (2.0, None): False}
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "k int, old_item_index float, new_item_index float")
+    found = [r.c for r in df.select("k", W.measurement_changed().alias("c")).orderBy("k").collect()]
+    assert found == list(pairs.values())

@@ -42,6 +42,7 @@ BUCKETS_PER_PARTITION = 8
 POSTING_BLOCK = 2_000_000  # postings gathered before they are sent off
 SIZE_STEPS = 256  # size classes per doubling
 SKETCH_LONGS = 16  # 1,024 bits: the parity of a set's shingles in as many cells
+GROUP_SHINGLES = 1_000_000  # shingles of the partners compared with a class in one group
 FILTER_BITS = 1 << 23  # bits of the document filter (1 MB, whatever the corpus)
 
 
@@ -292,16 +293,22 @@ def _lists_of_bucket(table: pa.Table) -> pa.Table:
 
 
 def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that reach the similarity, by their whole shingle sets."""
-    needed = classes.select("node", "doc_id").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-    needed = stored(needed.withColumnRenamed("doc_id", "chosen"), "jaccard-needed")
-    sets = _set_reader(docs, _document_filter(needed.select(F.col("chosen").alias("doc_id"))), size)
-    # the sets are shuffled once, by class; rows sharing the chosen id and text count once
-    sets = sets.join(needed, "node").where("doc_id = chosen").dropDuplicates(["node"]).select("node", "shingles")
-    matched = (pairs.select("a", "b")
-               .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("partner")), "b")
-               .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("query")), "a"))
-    return matched.select("a", "b", "query", "partner").mapInArrow(_comparer(percent), "a long, b long")
+    """The pairs (a, b) of classes that reach the similarity, by their whole shingle sets.
+
+    A set is sent straight to the groups in which it is compared, one for each `a`.  A class
+    with many partners has several groups of bounded size, each with its own copy of the set.
+    """
+    chosen = classes.select("node", F.col("doc_id").alias("chosen"), "n_shingles")
+    partners = pairs.select("a", F.col("b").alias("node")).join(chosen, "node")
+    parts = partners.groupBy("a").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
+    partners = partners.join(parts, "a").select("node", "chosen", "a", F.pmod("node", "parts").alias("part"))
+    queries = partners.select(F.col("a").alias("node"), "a", "part").distinct().join(chosen.drop("n_shingles"), "node")
+    places = stored(partners.unionByName(queries), "jaccard-places")
+
+    sets = _set_reader(docs, _document_filter(places.select(F.col("chosen").alias("doc_id"))), size)
+    dealt = sets.join(places, "node").where("doc_id = chosen").select("a", "part", "node", "shingles")
+    return (dealt.repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
+            .mapInArrow(_comparer(percent), "a long, b long"))
 
 
 def _filter_bit() -> Column:
@@ -337,18 +344,26 @@ def _set_reader(docs: DataFrame, bits: np.ndarray, size: int) -> DataFrame:
 
 
 def _comparer(percent: int):
+    """Compare each group's first set, that of `a`, with the others."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, query = None, None
         for batch in batches:
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            a, part, node = (batch.column(i).to_pylist() for i in range(3))
+            sets = batch.column(3)
             found = []
-            for _, rows in groupby(range(len(a)), key=a.__getitem__):
+            for group, rows in groupby(range(len(a)), key=lambda i: (a[i], part[i])):
                 rows = list(rows)
-                query = np.frombuffer(batch.column(2)[rows[0]].as_buffer(), dtype=np.uint64)
-                partners = [np.frombuffer(batch.column(3)[i].as_buffer(), dtype=np.uint64) for i in rows]
-                needs = [-(-percent * (len(query) + len(p)) // (100 + percent)) for p in partners]
-                found += [rows[k] for k in divide_skip(query, partners, needs)]
-            yield _batch("a long, b long", batch.column(0).take(pa.array(found, pa.int64())),
-                         batch.column(1).take(pa.array(found, pa.int64())))
+                if group != current:
+                    current, query = group, np.frombuffer(sets[rows[0]].as_py(), dtype=np.uint64)
+                # rows sharing the chosen id and text count once
+                rows = list({node[i]: i for i in rows if node[i] != a[i]}.values())
+                if rows:
+                    partners = [np.frombuffer(sets[i].as_buffer(), dtype=np.uint64) for i in rows]
+                    needs = [-(-percent * (len(query) + len(p)) // (100 + percent)) for p in partners]
+                    found += [rows[k] for k in divide_skip(query, partners, needs)]
+            found = pa.array(found, pa.int64())
+            yield _batch("a long, b long", batch.column(0).take(found), batch.column(2).take(found))
 
     return compare
 

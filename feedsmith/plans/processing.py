@@ -20,6 +20,7 @@ from feedsmith.config import DEFAULT_PROCESSOR, ProcessorConfig, Rule
 from feedsmith.functions.values import has_edge_white_space
 from feedsmith.operators import ingest, profiling, quality
 from feedsmith.session import new_work_dir
+from feedsmith.sources import landing
 from feedsmith.sources.sinks import run_stamp, write_file_errors, write_quarantine
 from feedsmith.sources.tables import FeedTables
 
@@ -101,12 +102,14 @@ class ProcessResult:
 
 
 def process_landed_files_job(spark: SparkSession, tables_dir: str, output_dir: str,
-                             cfg: ProcessorConfig = DEFAULT_PROCESSOR) -> ProcessResult:
+                             cfg: ProcessorConfig = DEFAULT_PROCESSOR,
+                             archive_errors: DataFrame | None = None) -> ProcessResult:
     """Read all landed data files, standardize, validate, deduplicate, report.
 
     The lines are read and tagged once and written; the first occurrence of
     each key is aggregated once and written; the summary, clean rows,
     quarantine and file errors are all derived from those two tables.
+    `archive_errors` (source_file, kind, error) joins the report of file errors.
     Raises when no data file exists; bad files and bad lines never stop it.
     """
     out = output_dir.rstrip("/")
@@ -121,8 +124,29 @@ def process_landed_files_job(spark: SparkSession, tables_dir: str, output_dir: s
     stamp = run_stamp()
     summary.write.mode("errorifexists").json(f"{out}/processing_summary_{stamp}")
     q_path = write_quarantine(done.quarantine, out, stamp, cfg.value_columns, counts["rows_quarantined"])
-    e_path = write_file_errors(done.errors, out, stamp, counts["files_failed"])
-    return ProcessResult(done.clean, done.quarantine, done.errors, summary, q_path, e_path, f"{out}/tagged_lines")
+    errors = done.errors if archive_errors is None else done.errors.unionByName(archive_errors)
+    e_path = write_file_errors(errors, out, stamp, counts["files_failed"] if archive_errors is None else None)
+    return ProcessResult(done.clean, done.quarantine, errors, summary, q_path, e_path, f"{out}/tagged_lines")
+
+
+def process_raw_files_job(files: DataFrame, output_dir: str, cfg: ProcessorConfig = DEFAULT_PROCESSOR,
+                          encoding: str = landing.DEFAULT_ENCODING) -> ProcessResult:
+    """From real files (path, content, modified_at) to clean rows and reports.
+
+    The files are decoded once into the landed tables, written below
+    `output_dir`, and processed from there.  Archives that cannot be opened and
+    damaged members are file errors; everything else counts fully.
+    """
+    spark = files.sparkSession
+    out = output_dir.rstrip("/")
+    landing.decode_files(files, encoding).write.mode("errorifexists").parquet(f"{out}/decoded")
+    landed, lines = landing.landed_tables(spark.read.parquet(f"{out}/decoded"))
+    landed.write.mode("errorifexists").parquet(f"{out}/landed_files.parquet")
+    lines.write.mode("errorifexists").parquet(f"{out}/file_rows.parquet")
+    unopened = spark.read.parquet(f"{out}/landed_files.parquet").where(
+        F.col("error").isNotNull() & F.lower("path").endswith(".zip"))
+    return process_landed_files_job(spark, out, out, cfg, unopened.select(
+        F.col("path").alias("source_file"), F.lit("unreadable").alias("kind"), "error"))
 
 
 CLEAN_COLUMNS = ["date", "item_id", "item_desc", "item_index", "source_file", "row_num"]
@@ -234,6 +258,12 @@ def process_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.clean.select(*CLEAN_COLUMNS)
 
 
+def process_raw_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows straight from the bytes of CSV, XLSX and ZIP files, with all reports written."""
+    files = FeedTables(spark, tables_dir).read("raw_files").select("path", "content", "modified_at")
+    return process_raw_files_job(files, new_work_dir(spark, "process-raw")).clean.select(*CLEAN_COLUMNS)
+
+
 def approx_distinct_items_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimate of distinct items per delivered month value (exact below 100)."""
     return profiling.approx_items_per_month(FeedRun(spark, tables_dir).staged)

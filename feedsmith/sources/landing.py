@@ -6,7 +6,8 @@ ZIP archive yields one landed row per member (directory entries included,
 with an empty name) and the lines of its CSV and XLSX members; nested
 archives are listed but not opened.  The first line (or first sheet row) is
 the header; each later line becomes a `file_rows` row with its cells.  A file
-that cannot be decoded is still landed, with a null header.
+that cannot be decoded in full is still landed, with a null header and the
+error, and gives no lines.
 
 Workbooks: the first sheet is found through the workbook relationships;
 shared strings, inline strings, booleans and sparse cells are handled, and
@@ -19,7 +20,9 @@ import csv
 import io
 import posixpath
 import zipfile
-from typing import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -29,9 +32,8 @@ from pyspark.sql import functions as F
 from feedsmith.sources.storage import Storage
 
 DATA_SUFFIXES = (".csv", ".xlsx")
-# Largest decompressed member decoded, in bytes; larger members are landed
-# with a null header and reported as unreadable.
-MAX_MEMBER_BYTES = 1 << 31
+DEFAULT_ENCODING = "utf-8-sig"  # UTF-8, with or without a byte-order mark
+LINES_PER_BATCH = 10_000
 
 DECODED_SCHEMA = pa.schema([
     ("kind", pa.string()),
@@ -44,10 +46,11 @@ DECODED_SCHEMA = pa.schema([
     ("header", pa.list_(pa.string())),
     ("row_num", pa.int64()),
     ("cells", pa.list_(pa.string())),
+    ("error", pa.string()),
 ])
 DECODED_DDL = ("kind string, path string, file_name string, archive_path string, member_pos int, "
                "size_bytes bigint, modified_at timestamp, header array<string>, row_num bigint, "
-               "cells array<string>")
+               "cells array<string>, error string")
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -75,9 +78,12 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def decode_xlsx(data: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet of a workbook, cells as text (None when empty)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+def workbook_rows(source: BinaryIO) -> Iterator[list[str | None]]:
+    """Rows of the first sheet of a workbook, cells as text (None when empty).
+
+    Rows missing from the sheet come as empty lists, and each row ends with its last stored cell.
+    """
+    with zipfile.ZipFile(source) as zf:
         wb = ET.fromstring(zf.read("xl/workbook.xml"))
         first = wb.find(f"{_NS}sheets/{_NS}sheet")
         rid = first.get(f"{_REL_NS}id")
@@ -88,165 +94,200 @@ def decode_xlsx(data: bytes) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in zf.namelist():
             for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_NS}si"):
                 shared.append("".join(t.text or "" for t in si.iter(f"{_NS}t")))
-        rows: list[list[str | None]] = []
+        n_rows = 0
         with zf.open(sheet_path) as fh:
-            for _, el in ET.iterparse(fh):
+            for event, el in ET.iterparse(fh, events=("start", "end")):
+                if event == "start":
+                    if el.tag == f"{_NS}sheetData":
+                        sheet = el
+                    continue
                 if el.tag != f"{_NS}row":
                     continue
-                cells: dict[int, str | None] = {}
-                for i, c in enumerate(el.iter(f"{_NS}c")):
-                    ref = c.get("r")
-                    col = _column_index(ref) if ref else i
-                    t = c.get("t", "n")
-                    v = c.find(f"{_NS}v")
-                    if t == "inlineStr":
-                        val = "".join(x.text or "" for x in c.iter(f"{_NS}t"))
-                    elif v is None or v.text is None:
-                        val = None
-                    elif t == "s":
-                        val = shared[int(v.text)]
-                    elif t == "b":
-                        val = "TRUE" if v.text == "1" else "FALSE"
-                    elif t in ("str", "e"):
-                        val = v.text
-                    else:
-                        val = _number_text(v.text)
-                    cells[col] = val
-                width = max(cells) + 1 if cells else 0
-                r = el.get("r")
-                row_index = int(r) - 1 if r else len(rows)
-                while len(rows) < row_index:
-                    rows.append([])
-                rows.append([cells.get(i) for i in range(width)])
-                el.clear()
-        return rows
-
-
-def decode_csv(data: bytes) -> list[list[str | None]]:
-    text = data.decode("utf-8-sig", errors="replace")
-    return [[c if c != "" else None for c in row] for row in csv.reader(io.StringIO(text, newline=""))]
-
-
-def _decode_data(name: str, data: bytes) -> list[list[str | None]] | None:
-    lower = name.lower()
+                place = int(el.get("r") or n_rows + 1)
+                while n_rows < place - 1:
+                    n_rows += 1
+                    yield []
+                n_rows += 1
+                yield _row_cells(el, shared)
+                sheet.clear()
+
+
+def _row_cells(row: ET.Element, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for i, c in enumerate(row.iter(f"{_NS}c")):
+        ref = c.get("r")
+        kind = c.get("t", "n")
+        v = c.find(f"{_NS}v")
+        if kind == "inlineStr":
+            text = "".join(x.text or "" for x in c.iter(f"{_NS}t"))
+        elif v is None or v.text is None:
+            text = None
+        elif kind == "s":
+            text = shared[int(v.text)]
+        elif kind == "b":
+            text = "TRUE" if v.text == "1" else "FALSE"
+        elif kind in ("str", "e"):
+            text = v.text
+        else:
+            text = _number_text(v.text)
+        cells[_column_index(ref) if ref else i] = text or None
+    return [cells.get(i) for i in range(max(cells) + 1)] if cells else []
+
+
+def csv_rows(source: BinaryIO, encoding: str = DEFAULT_ENCODING) -> Iterator[list[str | None]]:
+    """Rows of a CSV file, empty fields as None; bytes outside the encoding raise an error."""
+    csv.field_size_limit((1 << 31) - 1)
+    with io.TextIOWrapper(source, encoding=encoding, newline="") as text:
+        for row in csv.reader(text):
+            yield [c or None for c in row]
+
+
+def _data_records(path: str, open_rows: Callable[[], Iterator[list[str | None]]], pad: bool,
+                  landed: dict) -> Iterator[dict]:
+    """One landed record, then one per data line; a file that fails anywhere gives no lines.
+
+    The file is read once to see that all of it decodes, and again to pass its
+    lines on, so memory does not grow with their number.
+    """
     try:
-        if lower.endswith(".csv"):
-            return decode_csv(data)
-        if lower.endswith(".xlsx"):
-            return decode_xlsx(data)
-    except Exception:
-        return None
-    return None
-
-
-def _records(path: str, data: bytes | None, archive_path: str | None, member_pos: int | None, modified,
-             out: dict[str, list], size: int | None = None) -> None:
-    """One landed record, plus one per data line when `data` is given and decodes."""
-    name = path.rsplit("/", 1)[-1]
-    rows = _decode_data(name, data) if data is not None and name.lower().endswith(DATA_SUFFIXES) else None
-    header = None
-    if rows is not None:
-        header = [c if c is not None else "" for c in rows[0]] if rows else []
-    _emit(out, "file", path, name, archive_path, member_pos, len(data) if data is not None else size,
-          modified, header, None, None)
-    if rows:
-        for n, cells in enumerate(rows[1:], start=1):
-            if cells:
-                _emit(out, "row", path, name, archive_path, member_pos, None, None, None, n, cells)
-
-
-def _emit(out, *values):
-    for key, value in zip(DECODED_SCHEMA.names, values):
-        out[key].append(value)
-
-
-def decode_file(path: str, data: bytes, modified, out: dict[str, list],
-                chosen: set[str] | None = None) -> None:
+        header = next(rows := open_rows(), [])
+        for _ in rows:
+            pass
+    except Exception as error:  # whatever is wrong with one file is reported, and the others go on
+        yield landed | {"error": f"{type(error).__name__}: {error}"}
+        return
+    yield landed | {"header": [c or "" for c in header]}
+    rows = open_rows()
+    next(rows, None)
+    for n, cells in enumerate(rows, start=1):
+        if cells:
+            if pad:
+                while len(cells) > len(header) and cells[-1] is None:
+                    cells.pop()
+                cells += [None] * (len(header) - len(cells))
+            yield {"kind": "row", "path": path, "file_name": landed["file_name"],
+                   "archive_path": landed["archive_path"], "member_pos": landed["member_pos"],
+                   "row_num": n, "cells": cells}
+
+
+def decode_file(path: str, data: bytes, modified, chosen: set[str] | None = None,
+                encoding: str = DEFAULT_ENCODING) -> Iterator[dict]:
     """Landed records and data lines of one file, or of the members of a ZIP.
 
     For an archive, `chosen` limits which data members are decoded (by base
     name); None decodes them all.  Every member is still listed.
     """
+    def landed(path: str, name: str, size: int, archive: str | None = None, pos: int | None = None) -> dict:
+        return {"kind": "file", "path": path, "file_name": name, "archive_path": archive, "member_pos": pos,
+                "size_bytes": size, "modified_at": modified}
+
+    def records(record: dict, open_bytes: Callable[[], BinaryIO]) -> Iterator[dict]:
+        name = record["file_name"].lower()
+        if name.endswith(".csv"):
+            yield from _data_records(record["path"], lambda: csv_rows(open_bytes(), encoding), False, record)
+        elif name.endswith(".xlsx"):
+            # a workbook is itself an archive and needs random access
+            yield from _data_records(record["path"], lambda: workbook_rows(io.BytesIO(open_bytes().read())), True, record)
+        else:
+            yield record
+
+    top = landed(path, path.rsplit("/", 1)[-1], len(data))
     if not path.lower().endswith(".zip"):
-        _records(path, data, None, None, modified, out)
+        yield from records(top, lambda: io.BytesIO(data))
         return
-    _emit(out, "file", path, path.rsplit("/", 1)[-1], None, None, len(data), modified, None, None, None)
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
-    except zipfile.BadZipFile:
+    except Exception as error:
+        yield top | {"error": f"{type(error).__name__}: {error}"}
         return
+    yield top
     with zf:
         for pos, info in enumerate(zf.infolist()):
-            member_path = f"{path}!/{info.filename}"
-            if info.is_dir():
-                _emit(out, "file", member_path, "", path, pos, 0, modified, None, None, None)
-                continue
-            base = info.filename.rsplit("/", 1)[-1]
-            skip = (base.lower().endswith(".zip") or info.file_size > MAX_MEMBER_BYTES
-                    or (chosen is not None and base not in chosen))
-            _records(member_path, None if skip else zf.read(info), path, pos, modified, out, info.file_size)
+            name = "" if info.is_dir() else info.filename.rsplit("/", 1)[-1]
+            member = landed(f"{path}!/{info.filename}", name, info.file_size, path, pos)
+            if chosen is not None and name not in chosen:
+                yield member
+            else:
+                yield from records(member, lambda: zf.open(info))
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out: dict[str, list] = {k: [] for k in DECODED_SCHEMA.names}
-        cols = batch.to_pydict()
-        chosen = cols.get("chosen") or [None] * len(cols["path"])
-        for path, data, modified, pick in zip(cols["path"], cols["content"], cols["modificationTime"], chosen):
-            decode_file(path, data, modified, out, set(pick) if pick is not None else None)
-        yield pa.RecordBatch.from_pydict(out, schema=DECODED_SCHEMA)
+def _record_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(records, LINES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(block, schema=DECODED_SCHEMA)
+
 
+def decode_files(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """Decode files given as rows (path, content, modified_at and, if wanted, chosen).
 
-def decode_landing(spark: SparkSession, root: str, chosen: DataFrame | None = None) -> DataFrame:
+    `chosen` holds the base names of the archive members to decode, null for all.
+    The result has one record per landed file, archive member or data line; the
+    record of a file that could not be decoded in full carries the error.
+    """
+    from feedsmith.session import ship_package
+
+    ship_package(files.sparkSession)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                chosen = row.get("chosen")
+                yield from _record_batches(decode_file(row["path"], row["content"], row["modified_at"],
+                                                       None if chosen is None else set(chosen), encoding))
+
+    return files.mapInArrow(decode, DECODED_DDL)
+
+
+def decode_landing(spark: SparkSession, root: str, chosen: DataFrame | None = None,
+                   encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Decode every file under `root`; one record per landed file or data line.
 
     `chosen` (archive_path, member_name) names the archive members to decode;
     it is grouped per archive.
     """
-    from feedsmith.session import ship_package
-
-    ship_package(spark)
     reader = spark.read.format("binaryFile")
     raw = reader.option("recursiveFileLookup", "true").load(root)
-    # File listing hides names starting with '_' or '.'; such data files
-    # are listed here and read by explicit path.
+    # File listing hides names of files and folders starting with '_' or '.';
+    # such data files are listed here and read by explicit path.
     hidden = [p for p in Storage(spark).list_files(root)
-              if p.rsplit("/", 1)[-1][:1] in ("_", ".") and p.lower().endswith(DATA_SUFFIXES + (".zip",))]
-    raw = raw.select(F.regexp_replace("path", "^file:", "").alias("path"), "content", "modificationTime")
+              if _is_hidden(p, root) and p.lower().endswith(DATA_SUFFIXES + (".zip",))]
+    raw = raw.select("path", "content", F.col("modificationTime").alias("modified_at"))
+    if hidden:
+        names = spark.createDataFrame([(p,) for p in hidden], "uri string")
+        raw = raw.unionByName(names.mapInArrow(_read_hidden, "path string, content binary, modified_at timestamp"))
+    raw = raw.withColumn("path", F.regexp_replace("path", "^file:(//)?(?=/)", ""))
     if chosen is not None:
         per_archive = chosen.groupBy(F.col("archive_path").alias("path")).agg(
             F.collect_set("member_name").alias("chosen"))
         raw = raw.join(per_archive, "path", "left")
-    decoded = raw.mapInArrow(_decode_batches, DECODED_DDL)
-    if hidden:
-        names = spark.createDataFrame([(p,) for p in hidden], "uri string")
-        decoded = decoded.unionByName(names.mapInArrow(_decode_hidden, DECODED_DDL))
-    return decoded
+    return decode_files(raw, encoding)
+
 
+def _is_hidden(path: str, root: str) -> bool:
+    """Whether a file or folder name below `root` starts with '_' or '.'."""
+    below = path.split(root.split(":", 1)[-1].strip("/") + "/", 1)[-1]
+    return any(part[:1] in ("_", ".") for part in below.split("/"))
 
-def _decode_hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read and decode files by uri with pyarrow's file systems (local, HDFS, S3)."""
-    import datetime as dt
 
+def _read_hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read files by uri with pyarrow's file systems (local, HDFS, S3)."""
     from pyarrow import fs as pafs
 
+    schema = pa.schema([("path", pa.string()), ("content", pa.binary()), ("modified_at", pa.timestamp("us", tz="UTC"))])
     for batch in batches:
-        out: dict[str, list] = {k: [] for k in DECODED_SCHEMA.names}
         for uri in batch.column("uri").to_pylist():
             filesystem, path = pafs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
             with filesystem.open_input_stream(path) as fh:
                 data = fh.read()
-            mtime = filesystem.get_file_info(path).mtime
-            modified = mtime.astimezone(dt.timezone.utc) if mtime is not None else None
-            decode_file(uri[len("file:"):] if uri.startswith("file:") else uri, data, modified, out)
-        yield pa.RecordBatch.from_pydict(out, schema=DECODED_SCHEMA)
+            row = {"path": uri, "content": data, "modified_at": filesystem.get_file_info(path).mtime}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
 
 
 def landed_tables(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split decoded records into `landed_files` and `file_rows`; ids hash the path."""
     files = decoded.filter(F.col("kind") == "file").select(
         F.xxhash64("path").alias("file_id"), "path", "file_name", "archive_path", "member_pos", "size_bytes",
-        "modified_at", "header")
+        "modified_at", "header", "error")
     rows = decoded.filter(F.col("kind") == "row").select(
         F.xxhash64("path").alias("file_id"), "row_num", "cells")
     return files, rows

@@ -22,11 +22,11 @@ FILTER_VALUES = 1 << 20  # distinct values of the broadcast filter on line ids
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """(doc_id, pos, line, id, place): the lines long enough to be compared; `place` orders them."""
+    """(doc_id, pos, line, id, place): the lines that hold a word or are long; `place` orders them."""
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
-    return (lines.where(F.char_length("line") >= min_chars)
+    return (lines.where(F.col("line").rlike(r"[\p{L}\p{N}]") | (F.char_length("line") >= min_chars))
             .select("doc_id", "pos", "line", F.xxhash64("line").alias("id"), place.alias("place")))
 
 
@@ -80,12 +80,14 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col:
     """(doc_id, pos, near): every line that repeats an earlier one, by document id, then position.
 
     `near` tells lines that differ from an earlier line by 1 to `edits` characters from
-    exact repeats.  Lines of fewer than `min_chars` characters are left alone.  Rows with a
-    null id or text have no lines here; rows sharing an id are one document.
+    exact repeats.  Lines of fewer than `min_chars` characters only count as exact repeats,
+    and only if they hold a letter or digit.  Rows with a null id or text have no lines
+    here; rows sharing an id are one document.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     keys = {f"index_{i}": key for i, key in enumerate(_index_keys(edits))}
     keys |= {f"probe_{i}": key for i, key in enumerate(_probe_keys(edits))}
+    keys = {name: F.when(F.char_length("line") >= min_chars, key) for name, key in keys.items()}
     distinct = stored(
         lines.select("id", "place", _letter_counts().alias("letters"), *[key.alias(name) for name, key in keys.items()])
         .groupBy("id", "letters", *keys).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "lines")

@@ -1,6 +1,7 @@
 """Repeated lines against a comparison of all lines in plain Python."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ def _distance(a, b):
 
 def _expected(rows, edits, min_chars):
     places = sorted({(i, pos, line) for i, text in rows if i is not None and text is not None
-                     for pos, line in enumerate(text.split("\n")) if len(line) >= min_chars})
+                     for pos, line in enumerate(text.split("\n")) if len(line) >= min_chars or re.search(r"\w", line)})
     first = {}
     for i, pos, line in places:
         first.setdefault(line, (i, pos))
-    near = {b for a in first for b in first if first[a] < first[b] and 0 < _distance(a, b) <= edits}
+    long = [line for line in first if len(line) >= min_chars]
+    near = {b for a in long for b in long if first[a] < first[b] and 0 < _distance(a, b) <= edits}
     return {(i, pos, line in near) for i, pos, line in places if line in near or first[line] < (i, pos)}
 
 
@@ -51,11 +53,17 @@ def test_keeps_first_copy_and_other_columns(documents):
             (3, f"{passage}."), (4, None), (None, passage), (5, "\n\n")]
     frame = drop_repeated_lines(documents(rows).withColumn("dropped", F.lit("clash")))
     got = {r.row.doc_id: (r.text, r.dropped) for r in frame.collect()}
-    assert got == {1: (f"{passage}\n{short}", []), 2: (f"{short}\nown text of document two, nothing else", [1]),
+    assert got == {1: (f"{passage}\n{short}", []), 2: ("own text of document two, nothing else", [0, 1]),
                    3: ("", [0]), 4: (None, []), None: (passage, []), 5: ("\n\n", [])}
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_short_lines_repeat_when_they_hold_a_word(documents):
+    rows = [(1, "MIT License.\n}\n\n7"), (2, "MIT License.\n}\n\n7\nMIT Licence."), (3, "}\nMIT License.")]
+    got = {(r.doc_id, r.pos, r.near) for r in repeated_lines(documents(rows)).collect()}
+    assert got == {(2, 0, False), (2, 3, False), (3, 1, False)}
+
+
 def test_main_path_runs_without_python(documents):
     plan = drop_repeated_lines(documents([(1, "x" * 40)]))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -1,4 +1,4 @@
-"""Lines that repeat across documents, exactly or up to a few edits, by DataFrame operations only.
+"""Lines that repeat across documents, exactly or up to a few edits or words, by DataFrame operations only.
 
 Equal lines are grouped by hashes.  For the near repeats, each distinct line is cut
 into `edits` + 1 segments: a line within that many edits keeps at least one segment
@@ -6,10 +6,15 @@ unchanged, shifted by no more than the edits before it.  Segments are therefore
 indexed by line length and segment number, and each line looks up only the substrings
 that could match there.  Pairs that meet are first compared by letter counts, then by
 a banded edit distance that gives up beyond the threshold.
+
+A changed word can take a dozen edits, too many for segments of characters.  Lines are
+therefore also cut into segments of words and looked up in the same way; how many words
+may differ grows with the length of the line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +66,56 @@ def _probe_keys(edits: int) -> list[Column]:
     return keys
 
 
+def words_apart(n_words: Column) -> Column:
+    """How many words two near lines may differ by, the shorter having `n_words`: 1, and 1 more per doubling from 32."""
+    return F.greatest(F.floor(F.log2(F.greatest(n_words, F.lit(1)) + 0.5)).cast("int") - 3, F.lit(1))
+
+
+def _words() -> Column:
+    return F.array_remove(F.split("line", r"\s+"), "")
+
+
+def _flat_map(count: Column, items: Callable[[Column], Column]) -> Column:
+    """The arrays that `items` gives for 0 to `count`, joined."""
+    return F.flatten(F.transform(F.sequence(F.lit(0), count), items))
+
+
+def _word_segment_keys(words: Column, shorter: Column, shifted: bool) -> Column:
+    """Keys of the word segments of a line `shorter` words shorter; with `shifted`, wherever this line can hold them."""
+    n_words = F.size(words) - shorter
+    apart = words_apart(n_words)
+
+    def of_segment(i: Column) -> Column:
+        start = F.floor(n_words * i / (apart + 1)).cast("int")
+        size = F.floor(n_words * (i + 1) / (apart + 1)).cast("int") - start
+        key = lambda shift: F.xxhash64(n_words, i, F.slice(words, start + shift + 1, size))
+        if not shifted:
+            return F.array(key(F.lit(0)))
+        shifts = F.sequence(F.greatest(-i, shorter - (apart - i)), F.least(i, shorter + (apart - i)))
+        return F.transform(shifts, key)
+
+    return F.when((n_words > 0) & (shorter <= apart), _flat_map(apart, of_segment)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _word_keys() -> tuple[Column, Column]:
+    """The word segments of a line for others to find, and those of equally long or shorter lines it may hold."""
+    hashes = F.array(F.transform(_words(), lambda word: F.xxhash64(word)))  # one element: computed once for all keys
+    index = F.transform(hashes, lambda words: _word_segment_keys(words, F.lit(0), shifted=False))
+    probe = F.transform(hashes, lambda words: _flat_map(
+        words_apart(F.size(words)), lambda shorter: _word_segment_keys(words, shorter, shifted=True)))
+    return F.array_distinct(index[0]), F.array_distinct(probe[0])
+
+
+def _word_code() -> Column:
+    """The line with each word written as two characters that stand for its hash, the first and second from separate ranges."""
+    def code(word: Column) -> Column:
+        value = F.xxhash64(word)
+        first, second = value.bitwiseAND(0x3FFF) + 0x1000, F.shiftright(value, 14).bitwiseAND(0x3FFF) + 0x5000
+        return F.hex(F.shiftleft(first, 16) + second)
+
+    return F.decode(F.unhex(F.array_join(F.transform(_words(), code), "")), "UTF-16BE")
+
+
 def _letter_counts() -> Column:
     """How often each of COUNTED_LETTERS occurs, 15 bits each."""
     size = F.octet_length("line")
@@ -76,11 +131,12 @@ def _letters_apart(a: str, b: str) -> Column:
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", changed_words: bool = False) -> DataFrame:
     """(doc_id, pos, near): every line that repeats an earlier one, by document id, then position.
 
     `near` tells lines that differ from an earlier line by 1 to `edits` characters from
-    exact repeats.  Lines of fewer than `min_chars` characters only count as exact repeats,
+    exact repeats; with `changed_words`, also lines that differ by few words for their
+    length (see `words_apart`) or only in white space.  Lines of fewer than `min_chars` characters only count as exact repeats,
     and only if they hold a letter or digit.  Rows with a null id or text have no lines
     here; rows sharing an id are one document.
     """
@@ -88,6 +144,10 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col:
     keys = {f"index_{i}": key for i, key in enumerate(_index_keys(edits))}
     keys |= {f"probe_{i}": key for i, key in enumerate(_probe_keys(edits))}
     keys = {name: F.when(F.char_length("line") >= min_chars, key) for name, key in keys.items()}
+    if changed_words:
+        none = F.array().cast("array<bigint>")
+        keys |= {f"words_{kind}": F.when(F.char_length("line") >= min_chars, found).otherwise(none)
+                 for kind, found in zip(("index", "probe"), _word_keys(), strict=True)}
     distinct = stored(
         lines.select("id", "place", _letter_counts().alias("letters"), *[key.alias(name) for name, key in keys.items()])
         .groupBy("id", "letters", *keys).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "lines")
@@ -97,39 +157,48 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col:
         return distinct.select(found.alias("key"), F.col("id").alias(side), F.col("letters").alias(f"letters_{side}"))
 
     pairs = (exploded("index", "a").join(exploded("probe", "b"), "key")
-             .where((F.col("a") != F.col("b")) & (_letters_apart("letters_a", "letters_b") <= 2 * edits))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    near = _later_of_near(lines, stored(pairs, "line-pairs"), edits)
+             .where((F.col("a") != F.col("b")) & (_letters_apart("letters_a", "letters_b") <= 2 * edits)).select("a", "b"))
+    if changed_words:
+        index, probe = (distinct.select(F.explode(f"words_{kind}").alias("key"), F.col("id").alias(side))
+                        for kind, side in (("index", "a"), ("probe", "b")))
+        pairs = pairs.unionByName(index.join(probe, "key").where("a <> b").select("a", "b"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    near = _later_of_near(lines, stored(pairs, "line-pairs"), edits, changed_words)
     repeats = (distinct.select("id", "first", "times").join(near, "id", "left")
                .where("times > 1 or near").select("id", "first", F.coalesce("near", F.lit(False)).alias("near")))
     return (lines.select("doc_id", "pos", "id", "place").join(stored(repeats, "line-repeats"), "id")
             .where("near or place > first").select("doc_id", "pos", "near"))
 
 
-def _later_of_near(lines: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
+def _later_of_near(lines: DataFrame, pairs: DataFrame, edits: int, changed_words: bool) -> DataFrame:
     """(id, near): of each pair of lines within the distance, the one that first occurs later."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
     value = F.pmod("id", F.lit(FILTER_VALUES)).alias("value")
     texts = (lines.withColumn("value", value)
              .join(F.broadcast(needed.select(value).distinct()), "value", "left_semi").join(needed, "id")
              .groupBy("id", "line").agg(F.min("place").alias("first")))
+    if changed_words:
+        texts = texts.withColumn("code", _word_code())
     texts = stored(texts, "line-texts")
     a, b = (texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab")
-    close = F.levenshtein("line_a", "line_b", edits)  # -1 beyond the threshold
-    return (pairs.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(close > 0)
+    close = F.levenshtein("line_a", "line_b", edits) > 0  # -1 beyond the threshold
+    if changed_words:
+        shorter = F.least(F.char_length("code_a"), F.char_length("code_b")) / 2
+        close |= F.levenshtein("code_a", "code_b") <= 2 * words_apart(shorter)
+    return (pairs.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(close)
             .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
             .distinct().withColumn("near", F.lit(True)))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", changed_words: bool = True) -> DataFrame:
     """(row, text, dropped): each row as a struct, its text without repeated lines, and their positions.
 
     The first document with a line keeps it (see `repeated_lines`).  A text without
     repeated lines is returned unchanged; null stays null.  The struct keeps the input's
     columns apart, whatever their names.  An empty table gives an empty result.
     """
-    repeated = (repeated_lines(docs, edits, min_chars, id_col, text_col).groupBy(F.col("doc_id").alias("id"))
+    repeated = (repeated_lines(docs, edits, min_chars, id_col, text_col, changed_words).groupBy(F.col("doc_id").alias("id"))
                 .agg(F.array_sort(F.collect_set("pos")).alias("dropped")))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("dropped"), i))

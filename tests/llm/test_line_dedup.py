@@ -47,6 +47,42 @@ def test_equals_comparison_of_all_lines(documents, edits):
     assert got == _expected(rows, edits, 6)
 
 
+def test_changed_words_equal_comparison_of_all_lines(documents):
+    rng = random.Random(4)
+    bases = [[rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(n)] for n in (1, 2, 5, 9, 31, 32, 33, 64, 70)]
+
+    def line():
+        words = list(rng.choice(bases))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["other"]])
+        return rng.choice([" ", " ", "  "]).join(words)
+
+    rows = [(i, "\n".join(line() for _ in range(4))) for i in range(30)]
+    places = [(i, pos, line) for i, text in rows for pos, line in enumerate(text.split("\n")) if line]
+    first = {}
+    for i, pos, text in places:
+        first.setdefault(text, (i, pos))
+
+    def close(a, b):
+        x, y = a.split(), b.split()
+        apart = max(1, min(len(x), len(y)).bit_length() - 4)
+        return (abs(len(x) - len(y)) <= apart and _distance(x, y) <= apart
+                or abs(len(a) - len(b)) <= 1 and _distance(a, b) <= 1)
+
+    near = {b for a in first for b in first if first[a] < first[b] and min(len(a), len(b)) >= 6 and close(a, b)}
+    expected = {(i, pos, text in near) for i, pos, text in places if text in near or first[text] < (i, pos)}
+    got = repeated_lines(documents(rows), min_chars=6, changed_words=True).collect()
+    assert {(r.doc_id, r.pos, r.near) for r in got} == expected
+
+
+def test_drops_a_line_with_one_changed_word(documents):
+    text = "This library is distributed in the hope that it will be {}."
+    rows = [(1, text.format("useful")), (2, text.format("appreciated")), (3, "Something else is distributed in this hope of mine.")]
+    got = {r.row.doc_id: r.dropped for r in drop_repeated_lines(documents(rows)).collect()}
+    assert got == {1: [], 2: [0], 3: []}
+
+
 def test_keeps_first_copy_and_other_columns(documents):
     passage, short = "a passage that many documents share with each other", "short"
     rows = [(2, f"{short}\n{passage}\nown text of document two, nothing else"), (1, f"{passage}\n{short}"),

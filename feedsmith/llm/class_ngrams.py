@@ -1,14 +1,16 @@
 """Language-model scores from a class-based bigram model, trained on the corpus itself.
 
-Frequent words, and the endings that stand for all other words, are assigned to
-classes by exchange clustering: each is moved to the class that makes the corpus'
-class bigrams most likely, until no move helps.  A token's probability is that of its
+All words from a fixed count on, and the endings that stand for the rarer ones, are
+assigned to classes by exchange clustering.  The most frequent words shape the classes:
+each is moved to the class that makes the corpus' class bigrams most likely, until no
+move helps.  Then every word moves to the class that suits its own neighbours best, in
+sweeps over the whole corpus.  A token's probability is that of its
 class after the previous token's class, times that of the token in its class; a word
-outside the frequent ones also has its own share among the words of its ending.
+below that count also has its own share among the words of its ending.
 
 All counts cover every training document.  Words travel as 64-bit hashes, packed by
-buckets: one pass counts words, one counts neighbours, one scores.  Only a vocabulary
-of fixed size is broadcast; counts of rarer words are joined by bucket.
+buckets: one pass counts words, one counts neighbours, one scores.  Only the
+vocabulary of clustered words is broadcast; counts of rarer words are joined by bucket.
 """
 
 from __future__ import annotations
@@ -34,18 +36,20 @@ from feedsmith.llm.words import (
 )
 from feedsmith.session import ship_package
 
-CLUSTERED_WORDS = 2_000  # most frequent words, clustered one by one
-ENDINGS = 64  # groups of all other words, by their last two bytes
+CLUSTERED_COUNT = 5  # words found as often have a class of their own choice
+SEED_WORDS = 2_000  # most frequent words, which shape the classes
+CORPUS_SWEEPS = 2  # in which every clustered word may move
+ENDINGS = 64  # groups of all rarer words, by their last two bytes
 CLASSES = 32
 SWEEPS = 12
-SHARED_WORDS = 200_000  # most frequent words, whose counts every task holds (2.4 MB)
+SHARED_WORDS = 200_000  # most frequent words, whose counts every task holds besides those of clustered words
 END = np.uint64(0)  # the token that closes a text
 COUNT_STEPS = 64  # of the histogram of word counts, per doubling
 
 
 @dataclass
 class ClassModel:
-    """What scoring needs besides the counts of rare words; its size does not grow with the corpus."""
+    """What scoring needs besides the counts of rare words."""
 
     words: np.ndarray  # hashes of the shared words, sorted
     counts: np.ndarray
@@ -143,8 +147,9 @@ def _step(counts: np.ndarray) -> np.ndarray:
 
 
 def _frequent_words(counted: DataFrame, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, counts, endings) of the most frequent words, at most SHARED_WORDS of them; sorted by hash."""
+    """(words, counts, endings) of the clustered words and the SHARED_WORDS most frequent; sorted by hash."""
     least = len(steps) - int(np.searchsorted(np.cumsum(steps[::-1]), SHARED_WORDS, side="right"))
+    least = min(least, int(_step(CLUSTERED_COUNT)))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,20 +265,69 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     return classes
 
 
+def _class_pairs(texts: DataFrame, words: np.ndarray, units: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other."""
+    of_words = np.where(units >= 0, ENDINGS + classes[units], -1)
+    pairs = _neighbours(texts, words, of_words, ENDINGS + CLASSES)
+    member = np.eye(CLASSES)[np.r_[classes[:ENDINGS], np.arange(CLASSES)]]
+    return member.T @ pairs @ member
+
+
+def _best_classes(texts: DataFrame, words: np.ndarray, units: np.ndarray, classes: np.ndarray,
+                  joint: np.ndarray) -> np.ndarray:
+    """The class of each unit that makes its neighbours' classes most likely, all others staying where they are."""
+    by_chance = np.outer(joint.sum(1), joint.sum(0)) / max(joint.sum(), 1)
+    follows = np.log((joint + 1) / (by_chance + 1))
+    n_buckets, width = _bucket_count(texts), 2 * CLASSES
+    shared = texts.sparkSession.sparkContext.broadcast((words, units, classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, units, classes = shared.value
+        end = _units(np.array([END]), np.zeros(1, int), words, units)
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                hashes, endings, _ = _tokens(block)
+                after = _units(hashes, endings, words, units)
+                before = np.r_[end, after[:-1]][: len(after)]
+                places, counts = np.unique(np.concatenate(
+                    [after * width + classes[before], before * width + CLASSES + classes[after]]), return_counts=True)
+                yield _packed((places // width % n_buckets).astype(np.int32), ["places", "counts"],
+                              [places.astype(np.int64), counts.astype(np.uint32)])
+
+    def choose(key: tuple, table: pa.Table) -> pa.Table:
+        places, counts = (np.concatenate([_read(v, kind) for v in table.column(name)])
+                          for name, kind in (("places", np.int64), ("counts", np.uint32)))
+        present, at = np.unique(places // width, return_inverse=True)
+        near = np.bincount(at * width + places % width, counts, len(present) * width).reshape(-1, width)
+        before, after = near[:, :CLASSES], near[:, CLASSES:]
+        fit = before @ follows + after @ follows.T
+        return pa.table({"units": binary_column([present]), "classes": binary_column([fit.argmax(1).astype(np.int64)])})
+
+    best = classes.copy()
+    counted = texts.mapInArrow(count, "bucket int, places binary, counts binary")
+    for row in counted.groupBy("bucket").applyInArrow(choose, "units binary, classes binary").toLocalIterator():
+        best[np.frombuffer(row["units"], np.int64)] = np.frombuffer(row["classes"], np.int64)
+    return best
+
+
 def train(texts: DataFrame, counted: DataFrame) -> ClassModel:
     """Fit the class model on a one-column frame of texts and their word counts."""
     steps, ending_tokens, ending_words = _summary(counted)
     words, counts, endings = _frequent_words(counted, steps)
-    own = np.argsort(-counts, kind="stable")[:CLUSTERED_WORDS]
+    own = np.argsort(-counts, kind="stable")[: max(SEED_WORDS, int((counts >= CLUSTERED_COUNT).sum()))]
     units = np.full(len(words), -1)
     units[own] = ENDINGS + np.arange(len(own))
-    pairs = _neighbours(texts, words, units, ENDINGS + CLUSTERED_WORDS)
-    classes = exchange_clusters(pairs)
-    member = np.eye(CLASSES)[classes]
-    joint = member.T @ pairs @ member
-    unit_counts = pairs.sum(0)
-    class_counts = np.bincount(classes, unit_counts + 1, CLASSES)
+    seeds = np.where(units < ENDINGS + SEED_WORDS, units, -1)
+    classes = exchange_clusters(_neighbours(texts, words, seeds, ENDINGS + SEED_WORDS))
+    # the other words start in the class of their ending
+    classes = np.r_[classes[: ENDINGS + len(own[:SEED_WORDS])], classes[endings[own[SEED_WORDS:]]]]
+    joint = _class_pairs(texts, words, units, classes)
+    for _ in range(CORPUS_SWEEPS):
+        classes = _best_classes(texts, words, units, classes, joint)
+        joint = _class_pairs(texts, words, units, classes)
     rest_tokens = ending_tokens - np.bincount(endings[own], counts[own], ENDINGS)
+    unit_counts = np.r_[rest_tokens, counts[own]]
+    class_counts = np.bincount(classes, unit_counts + 1, CLASSES)
     rest_words = ending_words - np.bincount(endings[own], minlength=ENDINGS)
     return ClassModel(
         words, counts, units, classes, np.log10((unit_counts + 1) / class_counts[classes]),

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ def _held_out_column():
 @pytest.mark.parametrize("shared", [5, 200_000])
 def test_base_scores_equal_plain_python(documents, monkeypatch, shared):
     monkeypatch.setattr(class_ngrams, "SHARED_WORDS", shared)  # rare words take the way over the buckets
+    monkeypatch.setattr(class_ngrams, "CLUSTERED_COUNT", 200_000 // shared * 5)
     rng = random.Random(10)
     words = [f"w{min(rng.randrange(1, 60), rng.randrange(1, 60))}" for _ in range(300)] + ["É", "Z", "z"]
     rows = [(i, rng.choice([" ", "\n"]).join(rng.choice(words) for _ in range(rng.randrange(40)))) for i in range(300)]
@@ -60,6 +62,25 @@ def test_class_model_predicts_held_out_texts_better(documents):
     assert sum(r.score for r in got) > sum(r.base_score for r in got) + 0.2 * sum(r.n_tokens for r in got)
 
 
+def test_words_beyond_the_seeds_find_their_classes(documents, monkeypatch):
+    """Two made-up kinds of words with the same endings take turns."""
+    monkeypatch.setattr(class_ngrams, "SEED_WORDS", 20)
+    rng = random.Random(13)
+    kinds = [[f"{kind}{i}zz" for i in range(150)] for kind in "ab"]
+    weights = [1 / (i + 5) for i in range(150)]
+    rows = [(i, " ".join(rng.choices(kinds[k % 2], weights)[0] for k in range(40))) for i in range(600)]
+    texts = documents(rows).select("text")
+    class_ngrams.ship_package(texts.sparkSession)
+    model = class_ngrams.train(texts, class_ngrams.count_words(texts, 4))
+    blocks = [next(iter(class_ngrams.text_blocks(pa.array([" ".join(words)])))) for words in kinds]
+    found = []
+    for block in blocks:
+        place, known = class_ngrams._lookup(model.words, class_ngrams._tokens(block)[0][:-1])
+        assert known.all() and (model.units[place] >= class_ngrams.ENDINGS).all()
+        found.append(set(model.classes[model.units[place]]))
+    assert not found[0] & found[1]
+
+
 def test_exchange_finds_planted_classes():
     rng = np.random.default_rng(12)
     truth = np.arange(40) % 4

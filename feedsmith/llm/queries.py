@@ -7,15 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import decontamination, pieces
+from feedsmith.llm import decontamination, manifest, pieces, vector_codes
 from feedsmith.llm.class_ngrams import score_documents
 from feedsmith.llm.jaccard_join import jaccard_components
 from feedsmith.llm.line_dedup import drop_repeated_lines
 from feedsmith.llm.pii import personal_data
 from feedsmith.llm.quality import apply_quality_rules
 from feedsmith.llm.sharding import assign_shards
+from feedsmith.llm.storage import stored
+from feedsmith.llm.urls import judge_urls
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +95,37 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_shards(_table(spark, tables_dir, "documents"), shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to fetch each page's url, by the rules or, where none fits, by the character models."""
+    judged = judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether a copy of the row passes for it.
+
+    A third of the copies, by id, has been tampered with: their texts are lower-cased (A-Z).
+    """
+    docs = _table(spark, tables_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = {field: F.col(field) for field in MANIFEST_FIELDS} | {"text": lowered}
+    copy = F.when(tampered, manifest.record_digest(*fields.values()))
+    found = manifest.build_manifest(docs, MANIFEST_FIELDS, "lang", "doc_id", carry=[F.col("doc_id"), copy.alias("copy")])
+    folded = manifest.folded_root(F.coalesce("row.copy", "leaf"), F.col("path"))
+    return (found.select("row.doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, and the error that each code and each label has."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.train_codebooks(vectors, "vec_id", "embedding")
+    codes = stored(vector_codes.encode_vectors(vectors, books, "embedding", ["vec_id", "label"]).where("code is not null")
+                   .select("row.*", "code", "error"), "vector-codes")
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))

@@ -8,13 +8,14 @@ that could match there.  Pairs that meet are first compared by letter counts, th
 a banded edit distance that gives up beyond the threshold.
 
 A changed word can take a dozen edits, too many for segments of characters.  Lines are
-therefore also cut into segments of words and looked up in the same way; how many words
-may differ grows with the length of the line.
+therefore also cut into PIECES pieces of whole words.  Two lines that agree in all but one
+piece repeat each other, so the rest of the line is a key that both have: lines are grouped
+by it and need no comparison in pairs.  Only lines that share their first or last half with
+another line get such keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ from feedsmith.llm.storage import stored
 
 COUNTED_LETTERS = "eatn"
 FILTER_VALUES = 1 << 20  # distinct values of the broadcast filter on line ids
+PIECES = 32  # pieces of a line in which words may be changed; one word each in lines of up to as many words
+CHANGED_SHARE = 0.2  # largest part of a line's characters that a changed piece may take
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -66,54 +69,39 @@ def _probe_keys(edits: int) -> list[Column]:
     return keys
 
 
-def words_apart(n_words: Column) -> Column:
-    """How many words two near lines may differ by, the shorter having `n_words`: 1, and 1 more per doubling from 32."""
-    return F.greatest(F.floor(F.log2(F.greatest(n_words, F.lit(1)) + 0.5)).cast("int") - 3, F.lit(1))
+def _with_words(lines: DataFrame) -> DataFrame:
+    """Add `words`, the line with single spaces between its words, and their number `n_words`."""
+    spaced = F.col("line").rlike(r"^\s|\s$|\s\s|[^\S ]")
+    words = F.when(spaced, F.trim(F.regexp_replace("line", r"\s+", " "))).otherwise(F.col("line"))
+    lines = lines.withColumn("words", words)
+    spaces = F.octet_length("words") - F.octet_length(F.replace(F.col("words"), F.lit(" "), F.lit("")))
+    return lines.withColumn("n_words", spaces + 1)
 
 
-def _words() -> Column:
-    return F.array_remove(F.split("line", r"\s+"), "")
+def _first_words(count: Column) -> Column:
+    return F.call_function("substring_index", F.col("words"), F.lit(" "), count.cast("int"))
 
 
-def _flat_map(count: Column, items: Callable[[Column], Column]) -> Column:
-    """The arrays that `items` gives for 0 to `count`, joined."""
-    return F.flatten(F.transform(F.sequence(F.lit(0), count), items))
+def _last_words(count: Column) -> Column:
+    return _first_words(-count)
 
 
-def _word_segment_keys(words: Column, shorter: Column, shifted: bool) -> Column:
-    """Keys of the word segments of a line `shorter` words shorter; with `shifted`, wherever this line can hold them."""
-    n_words = F.size(words) - shorter
-    apart = words_apart(n_words)
+def _halves() -> list[Column]:
+    """Keys of the first and the last half of a line's words; null for a single word."""
+    half = F.floor(F.col("n_words") / 2)
+    return [F.when(half > 0, F.xxhash64("n_words", F.lit(side), words))
+            for side, words in enumerate((_first_words(half), _last_words(F.col("n_words") - half)))]
 
-    def of_segment(i: Column) -> Column:
-        start = F.floor(n_words * i / (apart + 1)).cast("int")
-        size = F.floor(n_words * (i + 1) / (apart + 1)).cast("int") - start
-        key = lambda shift: F.xxhash64(n_words, i, F.slice(words, start + shift + 1, size))
-        if not shifted:
-            return F.array(key(F.lit(0)))
-        shifts = F.sequence(F.greatest(-i, shorter - (apart - i)), F.least(i, shorter + (apart - i)))
-        return F.transform(shifts, key)
 
-    return F.when((n_words > 0) & (shorter <= apart), _flat_map(apart, of_segment)).otherwise(F.array().cast("array<bigint>"))
-
-
-def _word_keys() -> tuple[Column, Column]:
-    """The word segments of a line for others to find, and those of equally long or shorter lines it may hold."""
-    hashes = F.array(F.transform(_words(), lambda word: F.xxhash64(word)))  # one element: computed once for all keys
-    index = F.transform(hashes, lambda words: _word_segment_keys(words, F.lit(0), shifted=False))
-    probe = F.transform(hashes, lambda words: _flat_map(
-        words_apart(F.size(words)), lambda shorter: _word_segment_keys(words, shorter, shifted=True)))
-    return F.array_distinct(index[0]), F.array_distinct(probe[0])
-
-
-def _word_code() -> Column:
-    """The line with each word written as two characters that stand for its hash, the first and second from separate ranges."""
-    def code(word: Column) -> Column:
-        value = F.xxhash64(word)
-        first, second = value.bitwiseAND(0x3FFF) + 0x1000, F.shiftright(value, 14).bitwiseAND(0x3FFF) + 0x5000
-        return F.hex(F.shiftleft(first, 16) + second)
-
-    return F.decode(F.unhex(F.array_join(F.transform(_words(), code), "")), "UTF-16BE")
+def _other_pieces(lines: DataFrame) -> DataFrame:
+    """Each line with a `key` of all its words but one piece, for every piece that is a small part of it."""
+    pieces = F.least(F.col("n_words"), F.lit(PIECES))
+    start, end = (F.floor(F.col("n_words") * (F.col("piece") + i) / pieces) for i in (0, 1))
+    before, after = _first_words(start), _last_words(F.col("n_words") - end)
+    size = F.char_length("words")
+    return (lines.where("n_words > 1").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            .where(size - F.char_length(before) - F.char_length(after) <= CHANGED_SHARE * size)
+            .withColumn("key", F.xxhash64("n_words", "piece", before, after)))
 
 
 def _letter_counts() -> Column:
@@ -135,19 +123,22 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col:
     """(doc_id, pos, near): every line that repeats an earlier one, by document id, then position.
 
     `near` tells lines that differ from an earlier line by 1 to `edits` characters from
-    exact repeats; with `changed_words`, also lines that differ by few words for their
-    length (see `words_apart`) or only in white space.  Lines of fewer than `min_chars` characters only count as exact repeats,
-    and only if they hold a letter or digit.  Rows with a null id or text have no lines
-    here; rows sharing an id are one document.
+    exact repeats.  With `changed_words` this includes lines that differ only in white space
+    or in one place: a single word, or in lines of over PIECES words one of PIECES equal
+    pieces, if it takes no more than CHANGED_SHARE of the characters of either line.  Text
+    without spaces is one word, so only characters count there.
+
+    Lines of fewer than `min_chars` characters only count as exact repeats, and only if they
+    hold a letter or digit.  Rows with a null id or text have no lines here; rows sharing an
+    id are one document.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     keys = {f"index_{i}": key for i, key in enumerate(_index_keys(edits))}
     keys |= {f"probe_{i}": key for i, key in enumerate(_probe_keys(edits))}
     keys = {name: F.when(F.char_length("line") >= min_chars, key) for name, key in keys.items()}
     if changed_words:
-        none = F.array().cast("array<bigint>")
-        keys |= {f"words_{kind}": F.when(F.char_length("line") >= min_chars, found).otherwise(none)
-                 for kind, found in zip(("index", "probe"), _word_keys(), strict=True)}
+        lines = _with_words(lines)
+        keys |= {f"half_{i}": F.when(F.char_length("line") >= min_chars, key) for i, key in enumerate(_halves())}
     distinct = stored(
         lines.select("id", "place", _letter_counts().alias("letters"), *[key.alias(name) for name, key in keys.items()])
         .groupBy("id", "letters", *keys).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "lines")
@@ -158,38 +149,47 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col:
 
     pairs = (exploded("index", "a").join(exploded("probe", "b"), "key")
              .where((F.col("a") != F.col("b")) & (_letters_apart("letters_a", "letters_b") <= 2 * edits)).select("a", "b"))
-    if changed_words:
-        index, probe = (distinct.select(F.explode(f"words_{kind}").alias("key"), F.col("id").alias(side))
-                        for kind, side in (("index", "a"), ("probe", "b")))
-        pairs = pairs.unionByName(index.join(probe, "key").where("a <> b").select("a", "b"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    near = _later_of_near(lines, stored(pairs, "line-pairs"), edits, changed_words)
+    near = _later_of_near(lines, stored(pairs, "line-pairs"), edits)
+    if changed_words:
+        near = near.unionByName(_later_of_changed(lines, distinct)).distinct()
     repeats = (distinct.select("id", "first", "times").join(near, "id", "left")
                .where("times > 1 or near").select("id", "first", F.coalesce("near", F.lit(False)).alias("near")))
     return (lines.select("doc_id", "pos", "id", "place").join(stored(repeats, "line-repeats"), "id")
             .where("near or place > first").select("doc_id", "pos", "near"))
 
 
-def _later_of_near(lines: DataFrame, pairs: DataFrame, edits: int, changed_words: bool) -> DataFrame:
+def _texts(lines: DataFrame, needed: DataFrame) -> DataFrame:
+    """The lines whose id is in `needed`, once each, with their first place."""
+    value = F.pmod("id", F.lit(FILTER_VALUES)).alias("value")
+    return (lines.withColumn("value", value)
+            .join(F.broadcast(needed.select(value).distinct()), "value", "left_semi").join(needed, "id")
+            .groupBy(*[c for c in lines.columns if c not in ("doc_id", "pos", "place")]).agg(F.min("place").alias("first")))
+
+
+def _later_of_near(lines: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
     """(id, near): of each pair of lines within the distance, the one that first occurs later."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
-    value = F.pmod("id", F.lit(FILTER_VALUES)).alias("value")
-    texts = (lines.withColumn("value", value)
-             .join(F.broadcast(needed.select(value).distinct()), "value", "left_semi").join(needed, "id")
-             .groupBy("id", "line").agg(F.min("place").alias("first")))
-    if changed_words:
-        texts = texts.withColumn("code", _word_code())
-    texts = stored(texts, "line-texts")
+    texts = stored(_texts(lines.select("id", "line", "place"), needed), "line-texts")
     a, b = (texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab")
     close = F.levenshtein("line_a", "line_b", edits) > 0  # -1 beyond the threshold
-    if changed_words:
-        shorter = F.least(F.char_length("code_a"), F.char_length("code_b")) / 2
-        close |= F.levenshtein("code_a", "code_b") <= 2 * words_apart(shorter)
     return (pairs.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where(close)
             .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
             .distinct().withColumn("near", F.lit(True)))
 
 
+def _later_of_changed(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(id, near): the lines that agree with an earlier one in all but a piece of their words."""
+    halves = distinct.select("id", F.explode(F.array("half_0", "half_1")).alias("half")).where("half is not null")
+    shared = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    needed = stored(halves.join(shared, "half").select("id").distinct(), "line-ids")
+    keyed = stored(_other_pieces(_texts(lines.select("id", "words", "n_words", "place"), needed))
+                   .select("id", "key", "first"), "line-pieces")
+    earliest = keyed.groupBy("key").agg(F.min("first").alias("earliest"))
+    return (keyed.join(earliest, "key").where("first > earliest").select("id").distinct()
+            .withColumn("near", F.lit(True)))
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col: str = "doc_id",
                         text_col: str = "text", changed_words: bool = True) -> DataFrame:
     """(row, text, dropped): each row as a struct, its text without repeated lines, and their positions.

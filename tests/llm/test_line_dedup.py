@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedsmith.llm.line_dedup import drop_repeated_lines, repeated_lines
+from feedsmith.llm.line_dedup import CHANGED_SHARE, PIECES, drop_repeated_lines, repeated_lines
 
 
 def _distance(a, b):
@@ -64,11 +64,18 @@ def test_changed_words_equal_comparison_of_all_lines(documents):
     for i, pos, text in places:
         first.setdefault(text, (i, pos))
 
+    def small_changes(words):
+        """(start, end) of the pieces that are a small part of the line."""
+        n, size = len(words), len(" ".join(words))
+        cuts = [n * i // min(n, PIECES) for i in range(min(n, PIECES) + 1)]
+        return {(i, j) for i, j in zip(cuts, cuts[1:])
+                if size - len(" ".join(words[:i])) - len(" ".join(words[j:])) <= CHANGED_SHARE * size}
+
     def close(a, b):
         x, y = a.split(), b.split()
-        apart = max(1, min(len(x), len(y)).bit_length() - 4)
-        return (abs(len(x) - len(y)) <= apart and _distance(x, y) <= apart
-                or abs(len(a) - len(b)) <= 1 and _distance(a, b) <= 1)
+        apart = [i for i, (v, w) in enumerate(zip(x, y)) if v != w]
+        return (abs(len(a) - len(b)) <= 1 and _distance(a, b) <= 1
+                or len(x) == len(y) and any(all(i <= k < j for k in apart) for i, j in small_changes(x) & small_changes(y)))
 
     near = {b for a in first for b in first if first[a] < first[b] and min(len(a), len(b)) >= 6 and close(a, b)}
     expected = {(i, pos, text in near) for i, pos, text in places if text in near or first[text] < (i, pos)}
@@ -83,6 +90,16 @@ def test_drops_a_line_with_one_changed_word(documents):
     assert got == {1: [], 2: [0], 3: []}
 
 
+def test_keeps_lines_whose_changed_word_is_most_of_them(documents):
+    lines = ["図書館は朝九時に開き、夕方六時に閉まります。休館日は月曜日で、祝日の場合は翌日です。入館は無料です。",
+             "山の上の小さな村では、冬になると雪が深く積もり、人々は家の中で静かに布を織って春が来るのを待つ。",
+             "https://example.org/first/page/about/cats.html", "https://example.org/other/page/on/dogs.html?page=2",
+             "Photographer: https://example.com/one/picture/a.jpg", "Photographer: Wolfeschlegelsteinhausenbergerdorff"]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(9, lines[0][:-1] + "！")]
+    got = {(r.doc_id, r.near) for r in repeated_lines(documents(rows), changed_words=True).collect()}
+    assert got == {(9, True)}
+
+
 def test_keeps_first_copy_and_other_columns(documents):
     passage, short = "a passage that many documents share with each other", "short"
     rows = [(2, f"{short}\n{passage}\nown text of document two, nothing else"), (1, f"{passage}\n{short}"),

@@ -13,8 +13,9 @@ any partner must appear in one of the remaining short lists.
 3. In each list the first class is compared with the others, starting with one partner
    for each class; confirmed links form components.  Then only classes of different
    components that still share a short list are compared, so a large group of near
-   copies costs no all-pairs step.  Sketches of the sets rule out most pairs that are
-   not similar, and none that are, before whole sets are fetched.
+   copies costs no all-pairs step.  Sketches of the sets, first short ones, then ones that
+   grow with the set, rule out most pairs that are not similar, and none that are, before
+   whole sets are fetched.
 4. A comparison merges short lists with a heap and probes the long ones by binary
    search, until the required overlap is reached or out of reach.
 """
@@ -66,9 +67,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     scanned = stored(docs.mapInArrow(_summarizer(size), SUMMARY_SCHEMA), "jaccard-sets")
     sets = scanned.where("cells is null").drop("cells", "counts")
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "wide_sketch")]),
         "jaccard-classes")
-    sets = sets.drop("sketch")
+    sets = sets.drop("sketch", "wide_sketch")
 
     lists = _shared_lists(docs, _list_lengths(scanned), size, percent)
     first = lists.groupBy("list").agg(F.min(F.struct("size_class", "node")).alias("lead"))
@@ -82,7 +83,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(_similar(docs, classes, nearest, size, percent), "jaccard-links")
     parts = connected_components(links)
-    apart = _apart(stars.join(nearest, ["a", "b"], "left_anti"), parts)
+    apart = _not_ruled_out(_apart(stars.join(nearest, ["a", "b"], "left_anti"), parts), classes, percent)
     links = stored(links.unionByName(_similar(docs, classes, apart, size, percent)), "jaccard-links")
 
     placed = lists.join(connected_components(links).withColumnRenamed("component", "part"), "node", "left")
@@ -91,16 +92,21 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     placed = placed.join(mixed.select("list"), "list").join(classes.select("node", "n_shingles", "sketch"), "node")
     placed = stored(placed, "jaccard-mixed")
     left, right = (placed.select("list", *[F.col(c).alias(f"{c.removesuffix('_shingles')}_{side}")
-                                           for c in ("node", "part", "n_shingles", "sketch")]) for side in ("a", "b"))
-    rest = (left.join(right, "list").where((F.col("part_a") < F.col("part_b")) & _may_be_similar(percent))
+                                           for c in ("node", "part", "n_shingles", "sketch", "size_class")]) for side in ("a", "b"))
+    # similar sets lie in the same or neighbouring bands of sizes
+    band = lambda column: F.floor(F.col(column) / _size_span(percent))
+    left = left.withColumn("band", band("size_class_a"))
+    right = right.withColumn("band", F.explode(F.array(*[band("size_class_b") + i for i in (-1, 0, 1)])))
+    rest = (left.join(right, ["list", "band"]).where((F.col("part_a") < F.col("part_b")) & _may_be_similar(percent))
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stored(rest.distinct().join(tested, ["a", "b"], "left_anti"), "jaccard-pairs")
+    rest = _not_ruled_out(rest.distinct().join(tested, ["a", "b"], "left_anti"), classes, percent)
     links = stored(links.unionByName(_similar(docs, classes, rest, size, percent)), "jaccard-links")
 
     # a document is its class; rows sharing an id join their classes
-    same_id = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("doc_id")
-               .agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("a", "b"))
+    filled = sets.where("n_shingles > 0 and doc_id is not null")
+    shared = filled.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("high")).where("a < high")
+    same_id = filled.join(shared, "doc_id").where("node <> a").select("a", F.col("node").alias("b")).distinct()
     parts = connected_components(links.unionByName(same_id))
     sets = sets.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = (sets.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")))
@@ -119,7 +125,7 @@ def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return stored(placed.select("a", "b"), "jaccard-pairs")
 
 
-SUMMARY_SCHEMA = "doc_id long, n_shingles long, node long, sketch array<long>, cells int, counts binary"
+SUMMARY_SCHEMA = "doc_id long, n_shingles long, node long, sketch array<long>, wide_sketch binary, cells int, counts binary"
 POSTING_SCHEMA = "bucket int, shingles binary, nodes binary, size_classes binary"
 SET_SCHEMA = "doc_id long, node long, shingles binary"
 LIST_SCHEMA = "list long, node long, size_class int"
@@ -145,6 +151,37 @@ def _sketches(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCH_LONGS, pa.int32()), pa.array(values))
 
 
+def _wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of 2 to 4 cells for each shingle; their number is a power of two, at least 64."""
+    n_cells = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    cell = ((shingles >> np.uint64(9)) & np.uint64(n_cells - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cell, minlength=n_cells) & 1).astype(np.uint8))
+
+
+def _bits_apart(a: np.ndarray, b: np.ndarray) -> int:
+    """Differing cells of two wide sketches, the longer one folded to the length of the other."""
+    if len(a) < len(b):
+        a, b = b, a
+    return int(np.bitwise_count(np.bitwise_xor.reduce(a.reshape(-1, len(b)), axis=0) ^ b).sum())
+
+
+def _not_ruled_out(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose wide sketches allow the similarity."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            sketches = ([np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in batch.column(i)] for i in (4, 5))
+            apart = np.array([_bits_apart(a, b) for a, b in zip(*sketches, strict=True)], dtype=np.int64)
+            allowed = pa.array((100 + percent) * apart <= (100 - percent) * sizes)
+            yield _batch("a long, b long", batch.column(0).filter(allowed), batch.column(1).filter(allowed))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                          F.col("wide_sketch").alias(f"wide_{side}")), side)
+    return stored(pairs.select("a", "b", "n_a", "n_b", "wide_a", "wide_b").mapInArrow(compare, "a long, b long"), "jaccard-pairs")
+
+
 def _may_be_similar(percent: int) -> Column:
     """Whether the sketches of a and b allow the similarity.
 
@@ -168,9 +205,13 @@ def _size_class(sizes: np.ndarray) -> np.ndarray:
 
 
 def _close_sizes(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity; one size class of slack covers rounding."""
-    span = int(np.ceil(SIZE_STEPS * np.log2(100 / percent))) + 1
-    return pairs.where(F.abs(F.col("size_a") - F.col("size_b")) <= span)
+    """Pairs whose sizes allow the similarity."""
+    return pairs.where(F.abs(F.col("size_a") - F.col("size_b")) <= _size_span(percent))
+
+
+def _size_span(percent: int) -> int:
+    """Size classes between two similar sets at most; one class of slack covers rounding."""
+    return int(np.ceil(SIZE_STEPS * np.log2(100 / percent))) + 1
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -189,11 +230,12 @@ def _summarizer(size: int):
                 yield _batch(
                     SUMMARY_SCHEMA, batch.column(0).slice(block.first, block.size),
                     pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_hash(s) for s in sets], pa.int64()),
-                    _sketches(sets), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()))
+                    _sketches(sets), binary_column([_wide_sketch(s) for s in sets]),
+                    pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary()))
         groups = list(counts.reshape(CELL_GROUPS, -1)) if counts.any() else []
         none = pa.nulls(len(groups), pa.int64())
         yield _batch(SUMMARY_SCHEMA, none, none, none, pa.nulls(len(groups), pa.list_(pa.int64())),
-                     pa.array(range(len(groups)), pa.int32()), binary_column(groups))
+                     pa.nulls(len(groups), pa.binary()), pa.array(range(len(groups)), pa.int32()), binary_column(groups))
 
     return summarize
 

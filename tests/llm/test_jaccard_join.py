@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from feedsmith.llm.jaccard_join import jaccard_components
+from feedsmith.llm.jaccard_join import _bits_apart, _wide_sketch, jaccard_components
 
 
 def _lower(text):
@@ -73,3 +74,18 @@ def test_empty_table_null_ids_and_clashing_columns(spark, documents):
     rows = documents([(None, "a b c d e f"), (4, "a b c d e f"), (3, "a b c d e f")]).withColumn("node", F.lit("x"))
     got = sorted(((r.doc_id or -1), r.component_id) for r in jaccard_components(rows).collect())
     assert got == [(-1, None), (3, 3), (4, 3)]
+
+
+def test_texts_under_one_id_are_one_document(documents):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(5, text) for text in texts] + [(i, text) for i, text in enumerate(texts)] + [(9, "none of these words")]
+    got = {(r.doc_id, r.component_id) for r in jaccard_components(documents(rows)).collect()}
+    assert got == {(i, 0) for i in (0, 1, 2, 3, 5)} | {(9, 9)}
+
+
+def test_wide_sketches_never_differ_by_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    for n, m, common in [(1, 1, 0), (40, 30, 25), (3000, 3500, 2800), (5000, 100, 100)]:
+        values = rng.integers(0, 1 << 63, n + m, dtype=np.uint64)
+        a, b = values[:n], np.r_[values[:common], values[n : n + m - common]]
+        assert _bits_apart(_wide_sketch(a), _wide_sketch(b)) <= n + m - 2 * common

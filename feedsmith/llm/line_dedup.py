@@ -34,7 +34,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataF
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
-    return (lines.where(F.col("line").rlike(r"[\p{L}\p{N}]") | (F.char_length("line") >= min_chars))
+    return (lines.where((F.char_length("line") >= min_chars) | F.col("line").rlike(r"[\p{L}\p{N}]"))
             .select("doc_id", "pos", "line", F.xxhash64("line").alias("id"), place.alias("place")))
 
 
@@ -137,11 +137,11 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 32, id_col:
     keys |= {f"probe_{i}": key for i, key in enumerate(_probe_keys(edits))}
     keys = {name: F.when(F.char_length("line") >= min_chars, key) for name, key in keys.items()}
     if changed_words:
-        lines = _with_words(lines)
         keys |= {f"half_{i}": F.when(F.char_length("line") >= min_chars, key) for i, key in enumerate(_halves())}
-    distinct = stored(
-        lines.select("id", "place", _letter_counts().alias("letters"), *[key.alias(name) for name, key in keys.items()])
-        .groupBy("id", "letters", *keys).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "lines")
+    keyed = (_with_words(lines) if changed_words else lines).select(
+        "id", "place", _letter_counts().alias("letters"), *[key.alias(name) for name, key in keys.items()])
+    distinct = stored(keyed.groupBy("id", "letters", *keys).agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("times")), "lines")
 
     def exploded(kind: str, side: str) -> DataFrame:
         found = F.explode(F.array_distinct(F.array(*[k for k in keys if k.startswith(kind)])))
@@ -183,8 +183,8 @@ def _later_of_changed(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     halves = distinct.select("id", F.explode(F.array("half_0", "half_1")).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     needed = stored(halves.join(shared, "half").select("id").distinct(), "line-ids")
-    keyed = stored(_other_pieces(_texts(lines.select("id", "words", "n_words", "place"), needed))
-                   .select("id", "key", "first"), "line-pieces")
+    texts = _with_words(_texts(lines.select("id", "line", "place"), needed))
+    keyed = stored(_other_pieces(texts).select("id", "key", "first"), "line-pieces")
     earliest = keyed.groupBy("key").agg(F.min("first").alias("earliest"))
     return (keyed.join(earliest, "key").where("first > earliest").select("id").distinct()
             .withColumn("near", F.lit(True)))

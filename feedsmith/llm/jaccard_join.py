@@ -10,12 +10,12 @@ any partner must appear in one of the remaining short lists.
    estimated length alike for all documents.
 2. A second scan posts each class to its short lists only.  The lists with two
    or more classes are kept; equal lists are kept once.
-3. In each list the first class is compared with the others, starting with one partner
-   for each class; confirmed links form components.  Then only classes of different
-   components that still share a short list are compared, so a large group of near
-   copies costs no all-pairs step.  Sketches of the sets, first short ones, then ones that
-   grow with the set, rule out most pairs that are not similar, and none that are, before
-   whole sets are fetched.
+3. In rounds, each class is compared with one partner: of the leads of its lists, one for
+   each list, the one that looks most similar.  Confirmed links form components.  Then only
+   classes of different components that still share a short list are compared, so a large
+   group of near copies costs no all-pairs step.  Sketches of the sets, first short ones, then
+   ones that grow with the set, rule out most pairs that are not similar, and none that are,
+   before whole sets are fetched.
 4. A comparison merges short lists with a heap and probes the long ones by binary
    search, until the required overlap is reached or out of reach.
 """
@@ -43,6 +43,8 @@ BUCKETS_PER_PARTITION = 8
 POSTING_BLOCK = 2_000_000  # postings gathered before they are sent off
 SIZE_STEPS = 256  # size classes per doubling
 SKETCH_LONGS = 16  # 1,024 bits: the parity of a set's shingles in as many cells
+LEAST_GAIN = 8  # rounds go on while each adds one in so many to the links
+CARRIED_LISTS = 8
 GROUP_SHINGLES = 1_000_000  # shingles of the partners compared with a class in one group
 FILTER_BITS = 1 << 23  # bits of the document filter (1 MB, whatever the corpus)
 
@@ -71,37 +73,19 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         "jaccard-classes")
     sets = sets.drop("sketch", "wide_sketch")
 
-    lists = _shared_lists(docs, _list_lengths(scanned), size, percent)
-    first = lists.groupBy("list").agg(F.min(F.struct("size_class", "node")).alias("lead"))
-    stars = _close_sizes(
-        lists.join(first, "list").where("node <> lead.node")
-        .select(F.col("lead.node").alias("a"), F.col("node").alias("b"), F.col("lead.size_class").alias("size_a"),
-                F.col("size_class").alias("size_b")), percent).select("a", "b").distinct()
-    stars = stored(_with_sketches(stars, classes).where(_may_be_similar(percent)).select("a", "b"), "jaccard-stars")
-
-    # one partner for each class, then its others where the two are still apart
-    nearest = stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(_similar(docs, classes, nearest, size, percent), "jaccard-links")
-    parts = connected_components(links)
-    apart = _not_ruled_out(_apart(stars.join(nearest, ["a", "b"], "left_anti"), parts), classes, percent)
-    links = stored(links.unionByName(_similar(docs, classes, apart, size, percent)), "jaccard-links")
-
-    placed = lists.join(connected_components(links).withColumnRenamed("component", "part"), "node", "left")
-    placed = placed.withColumn("part", F.coalesce("part", "node"))
-    mixed = placed.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("list"), "list").join(classes.select("node", "n_shingles", "sketch"), "node")
-    placed = stored(placed, "jaccard-mixed")
-    left, right = (placed.select("list", *[F.col(c).alias(f"{c.removesuffix('_shingles')}_{side}")
-                                           for c in ("node", "part", "n_shingles", "sketch", "size_class")]) for side in ("a", "b"))
-    # similar sets lie in the same or neighbouring bands of sizes
-    band = lambda column: F.floor(F.col(column) / _size_span(percent))
-    left = left.withColumn("band", band("size_class_a"))
-    right = right.withColumn("band", F.explode(F.array(*[band("size_class_b") + i for i in (-1, 0, 1)])))
-    rest = (left.join(right, ["list", "band"]).where((F.col("part_a") < F.col("part_b")) & _may_be_similar(percent))
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
-    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = _not_ruled_out(rest.distinct().join(tested, ["a", "b"], "left_anti"), classes, percent)
-    links = stored(links.unionByName(_similar(docs, classes, rest, size, percent)), "jaccard-links")
+    # a few rounds of one partner for each class join most components, then the rest is compared
+    placed = _placed(_shared_lists(docs, _list_lengths(scanned), size, percent))
+    links, n_links, turn = None, 0, 0
+    while True:
+        nearest = _nearest_leads(placed, classes, percent, turn)
+        found = stored(_similar(docs, classes, nearest, size, percent), "jaccard-links")
+        links = found if links is None else links.unionByName(found)
+        placed = _placed(placed.drop("part"), connected_components(links))
+        before, n_links, turn = n_links, links.count(), turn + 1
+        if (n_links - before) * LEAST_GAIN <= n_links:
+            break
+    links = stored(links.unionByName(_similar(docs, classes, _remaining_pairs(placed, classes, percent), size, percent)),
+                   "jaccard-links")
 
     # a document is its class; rows sharing an id join their classes
     filled = sets.where("n_shingles > 0 and doc_id is not null")
@@ -117,12 +101,48 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
                     .otherwise(F.col("component_id")).alias("component_id")))
 
 
-def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose ends lie in different components."""
-    a, b = (parts.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}")) for side in ("a", "b"))
-    placed = pairs.join(a, "a", "left").join(b, "b", "left")
-    placed = placed.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
-    return stored(placed.select("a", "b"), "jaccard-pairs")
+def _placed(lists: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """Add to each class its component `part`; only lists with classes of several components are kept."""
+    if parts is None:
+        return stored(lists.withColumn("part", F.col("node")), "jaccard-lists")
+    placed = lists.join(parts.withColumnRenamed("component", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    mixed = placed.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return stored(placed.join(mixed.select("list"), "list"), "jaccard-lists")
+
+
+def _nearest_leads(placed: DataFrame, classes: DataFrame, percent: int, turn: int) -> DataFrame:
+    """For each class `b` the class `a` that looks most similar among the leads of its lists.
+
+    Each list has one lead, another one every `turn`; it is a partner for classes of other components only.
+    """
+    order = F.xxhash64("node", F.lit(turn))
+    leads = placed.groupBy("list").agg(F.min_by(F.struct("node", "part", "size_class"), order).alias("lead"))
+    span = F.abs(F.col("lead.size_class") - F.col("size_class"))
+    pairs = (placed.join(leads, "list").where((F.col("part") != F.col("lead.part")) & (span <= _size_span(percent)))
+             .select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
+    pairs = _not_ruled_out(_with_sketches(pairs, classes).where(_may_be_similar(percent)).select("a", "b"), classes, percent)
+    return pairs.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("nearest")).select("nearest.a", "b")
+
+
+def _remaining_pairs(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of classes that share a list, lie in different components and may be similar.
+
+    Near copies share many lists.  Each class therefore carries its first few lists: in a list
+    that comes later than one of those that both classes carry, the pair is left out.
+    """
+    first = placed.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("list")), 1, CARRIED_LISTS).alias("first"))
+    placed = placed.join(first, "node").withColumn("earlier", F.filter("first", lambda other: other < F.col("list"))).drop("first")
+    placed = stored(placed.join(classes.select("node", "n_shingles", "sketch"), "node"), "jaccard-mixed")
+    left, right = (placed.select("list", *[F.col(c).alias(f"{c.removesuffix('_shingles')}_{side}")
+                                           for c in ("node", "part", "n_shingles", "sketch", "size_class", "earlier")]) for side in ("a", "b"))
+    # similar sets lie in the same or neighbouring bands of sizes
+    band = lambda column: F.floor(F.col(column) / _size_span(percent))
+    left = left.withColumn("band", band("size_class_a"))
+    right = right.withColumn("band", F.explode(F.array(*[band("size_class_b") + i for i in (-1, 0, 1)])))
+    new = ~F.arrays_overlap("earlier_a", "earlier_b")
+    pairs = (left.join(right, ["list", "band"]).where((F.col("part_a") < F.col("part_b")) & _may_be_similar(percent) & new)
+             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
+    return _not_ruled_out(pairs.distinct(), classes, percent).select("a", "b")
 
 
 SUMMARY_SCHEMA = "doc_id long, n_shingles long, node long, sketch array<long>, wide_sketch binary, cells int, counts binary"
@@ -166,7 +186,8 @@ def _bits_apart(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _not_ruled_out(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose wide sketches allow the similarity."""
+    """(a, b, apart): the pairs whose wide sketches allow the similarity, and in how many cells they differ."""
+    schema = "a long, b long, apart long"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,12 +195,12 @@ def _not_ruled_out(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFr
             sketches = ([np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in batch.column(i)] for i in (4, 5))
             apart = np.array([_bits_apart(a, b) for a, b in zip(*sketches, strict=True)], dtype=np.int64)
             allowed = pa.array((100 + percent) * apart <= (100 - percent) * sizes)
-            yield _batch("a long, b long", batch.column(0).filter(allowed), batch.column(1).filter(allowed))
+            yield _batch(schema, *[column.filter(allowed) for column in (batch.column(0), batch.column(1), pa.array(apart))])
 
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                           F.col("wide_sketch").alias(f"wide_{side}")), side)
-    return stored(pairs.select("a", "b", "n_a", "n_b", "wide_a", "wide_b").mapInArrow(compare, "a long, b long"), "jaccard-pairs")
+    return stored(pairs.select("a", "b", "n_a", "n_b", "wide_a", "wide_b").mapInArrow(compare, schema), "jaccard-pairs")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -204,11 +225,6 @@ def _size_class(sizes: np.ndarray) -> np.ndarray:
     return np.round(SIZE_STEPS * np.log2(np.maximum(sizes, 1))).astype(np.int32)
 
 
-def _close_sizes(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sizes allow the similarity."""
-    return pairs.where(F.abs(F.col("size_a") - F.col("size_b")) <= _size_span(percent))
-
-
 def _size_span(percent: int) -> int:
     """Size classes between two similar sets at most; one class of slack covers rounding."""
     return int(np.ceil(SIZE_STEPS * np.log2(100 / percent))) + 1

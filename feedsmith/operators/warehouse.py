@@ -8,6 +8,8 @@ Every join is an equi-join on the table keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def conform_measurements(df: DataFrame, model: TableModel = DEFAULT_TABLES) -> D
     return df.select(*cols)
 
 
+def first_of_each_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the first in `order`, ties settled by the smallest values of the other columns.
+
+    Each task keeps only its own first row of a key before the shuffle, so a key with very
+    many rows stays spread.
+    """
+    ties = [c for c in rows.columns if c not in keys]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, *ties))
+    return rows.select("*", place.alias("place_of_key")).where("place_of_key = 1").drop("place_of_key")
+
+
 def batch_entities(clean: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
     """One row per id: the entity columns of its row with the latest date.
 

@@ -13,7 +13,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedsmith.config import DEFAULT_PROCESSOR, DEFAULT_TABLES, MappedColumn, TableModel
+from feedsmith.functions.values import yyyymm_to_date
 from feedsmith.operators import warehouse as W
+from feedsmith.operators.quality import valid_rows
 from feedsmith.plans.processing import FeedRun
 from feedsmith.plans.warehouse import IndexWarehouse
 from feedsmith.session import new_work_dir
@@ -168,6 +170,21 @@ def upsert_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.measurements()
 
 
+def load_newest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measurement table after loading every valid line of all deliveries, repeated months and items included.
+
+    Of the lines for one month and item, that of the newest file counts, then the
+    smallest file id, then the first line.
+    """
+    b = Batch(spark, tables_dir)
+    delivered = b.tables.landed_files.groupBy("file_id").agg(F.max("modified_at").alias("modified_at"))
+    lines = valid_rows(b.run.tagged).join(delivered, "file_id").select(
+        yyyymm_to_date(F.col("date")).alias("date"), "item_id", "item_desc", "item_index", "modified_at", "file_id", "row_num")
+    wh = b.warehouse()
+    wh.load_rows(lines, order=[F.desc("modified_at"), "file_id", "row_num"])
+    return wh.measurements()
+
+
 def recreate_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop and recreate both tables empty (measurements first), then load."""
     b = Batch(spark, tables_dir, materialize=True)

@@ -20,15 +20,17 @@ DataFrames are lazy.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsmith.config import DEFAULT_TABLES, TableModel
 from feedsmith.operators import warehouse as W
+from feedsmith.session import new_work_dir
 from feedsmith.sources.storage import Storage
 
 StageHook = Callable[[str], None]
@@ -240,6 +242,22 @@ class IndexWarehouse:
             "table_role string, new_rows bigint, updated_rows bigint, rows_after bigint")
         return LoadReport(summary, stats, W.preview_tables(after_e, after_m, 5, m), load_id)
 
+    def load_rows(self, rows: DataFrame, order: Sequence[Column | str] | None = None,
+                  on_stage: StageHook | None = None) -> LoadReport:
+        """Upsert a caller's own frame that holds entity and measurement columns side by side.
+
+        `order` says which row of a repeated key counts: the first, for example
+        `[F.desc("delivered_at"), "line"]`.  Its columns may be any of `rows`.  Without
+        an order a frame with repeated keys is refused, since any choice would be chance.
+        An entity takes its attributes from its remaining row with the latest date.
+        """
+        if order is not None:
+            rows = W.first_of_each_key(rows, self.model.measurement_keys, order)
+        path = new_work_dir(self.spark, "rows-to-load")
+        rows.write.parquet(path)
+        rows = self.spark.read.schema(rows.schema).parquet(path)
+        return self.load(W.batch_entities(rows, self.model), W.batch_measurements(rows, self.model), on_stage)
+
 
 def _version_number(name: str) -> int:
     """The number in a version folder's name, `v<number>-<load>`."""

@@ -8,7 +8,7 @@ from feedsmith.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
 # Queries that write a warehouse run on one table set only, to keep the suite short.
-WRITING = {"upsert_items", "upsert_measurements", "load_index_tables", "process_landed_files"}
+WRITING = {"upsert_items", "upsert_measurements", "load_newest_revisions", "load_index_tables", "process_landed_files"}
 
 
 def _query(name):

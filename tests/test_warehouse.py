@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedsmith.config import TableModel
 from feedsmith.operators import warehouse as W
@@ -65,6 +66,32 @@ def test_stored_orphan_stops_the_first_load(spark, wh):
     assert set(_levels(wh)) == {(MAY, "lost"), (JUNE, "n1")}
 
 
+READINGS = "date date, item_id string, label string, level double, samples int, sent int"
+
+
+def test_caller_states_which_repeated_row_counts(spark, wh):
+    _load(spark, wh, [("s1", "South")], [(MAY, "s1", 4.0, 9)])
+    rows = [(MAY, "n1", "North", 3.5, 9, 1), (MAY, "n1", "North pier", 3.75, 9, 3), (MAY, "n1", "Nord", 3.0, 9, 2),
+            (JUNE, "n1", "North end", 2.0, 8, 1), (JUNE, "n1", "North end", 2.5, 8, None), (MAY, "n2", "Tie", 7.0, 1, 5),
+            (MAY, "n2", "Tie", 6.0, 1, 5)]
+    want = {(MAY, "s1"): 4.0, (MAY, "n1"): 3.75, (JUNE, "n1"): 2.0, (MAY, "n2"): 6.0}
+    for arrived, counts in ((rows, (3, 0, 4)), (rows[::-1], (0, 0, 4))):
+        report = wh.load_rows(spark.createDataFrame(arrived, READINGS), order=[F.desc("sent")])
+        assert _counts(report)["measurement"] == counts
+        assert _levels(wh) == want
+        assert {tuple(r) for r in wh.entities().collect()} == {("s1", "South"), ("n1", "North end"), ("n2", "Tie")}
+
+
+def test_repeated_keys_are_refused_without_an_order(spark, wh):
+    _load(spark, wh, [("n1", "North")], [(MAY, "n1", 3.5, 9)])
+    once = (JUNE, "n1", "North pier", 3.0, 9, 1)
+    with pytest.raises(LoadRefused):
+        wh.load_rows(spark.createDataFrame([once, once], READINGS))
+    assert _levels(wh) == {(MAY, "n1"): 3.5} and wh.entities().first().label == "North"
+    wh.load_rows(spark.createDataFrame([once], READINGS))
+    assert _levels(wh) == {(MAY, "n1"): 3.5, (JUNE, "n1"): 3.0}
+
+
 class Stopped(Exception):
     """Raised by the tests in the middle of a load."""
 

@@ -78,7 +78,7 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[Span]:
                 take("card", at, found.end(), 12 <= len(digits) <= 19 and passes_luhn(digits))
             if at >= free["ip"] and (at == free["ip"] or not _is_digit(text[at - 1])) and (
                     found := ADDRESS.match(text, at)):
-                take("ip", at, found.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in found[0].split(".")))
+                take("ip", at, found.end(), all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found[0].split("."))))
         elif cue == "plus":
             if at >= free["phone"] and (found := PHONE.match(text, at)):
                 take("phone", at, found.end(), 9 <= sum(map(_is_digit, found[0])) <= 15)

@@ -38,6 +38,11 @@ def test_base_kinds_equal_regular_expressions():
         assert got == _expected(text), text
 
 
+def test_long_runs_of_digits():
+    text = "0" * 5000 + "1.2.3.4 and " + "9" * 5000 + ".2.3.4"
+    assert [s for s in find_spans(text, _cues()) if s[0] == "ip"] == [("ip", 0, 5007)]
+
+
 def test_added_kinds():
     text = "see https://docs.example.org/a?b=1. or www.example.com, @some_one; IBAN: DE00 1234 x token = \"ab12cd\""
     got = [(k, text[a:b]) for k, a, b in find_spans(text, _cues())]

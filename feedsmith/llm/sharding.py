@@ -35,9 +35,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
     """(doc_id, size, text_crc32, shard, slot) for every row of `docs`.
 
     A row's size is the UTF-8 length of its text plus ROW_OVERHEAD.  Dimensions are the
-    text's length, its bytes per character and the value of `class_col`.  Equal texts of
-    one class share a place in every dimension, so they stay in one shard unless together
-    they are too heavy for near-equal sizes.  `slot` numbers a shard's rows from 0.
+    text's length, its bytes per character and the value of `class_col`; where copies of a text
+    have several values, one of them counts for all.  Equal texts thus share a place in every
+    dimension, so they stay in one shard unless together they are too heavy for near-equal sizes.  `slot` numbers a shard's rows from 0.
 
     Null text counts as empty with a null checksum of 0; null ids and classes, repeated
     rows and ties are allowed.  An empty table gives an empty result.
@@ -50,9 +50,10 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
         F.struct(F.log2(size + 1.0).alias("length"),
                  (size / F.greatest(F.char_length(text), F.lit(1))).alias("density"),
                  (F.pmod(F.xxhash64(F.col(class_col)), F.lit(1 << 20)) / (1 << 20)).alias("kind")).alias("at"),
+        F.xxhash64(text).alias("text_id"),
         F.pmod(F.xxhash64(text), F.lit(1 << TEXT_BITS)).alias("text_key"),
         F.pmod(F.xxhash64(F.col(id_col), F.monotonically_increasing_id()), F.lit(1 << ROW_BITS)).alias("row_key"))
-    rows = stored(rows.withColumn("part", F.lit(0)), "shard-rows")
+    rows = stored(_one_kind_for_copies(stored(rows, "shard-rows")).withColumn("part", F.lit(0)), "shard-rows")
     total = rows.agg(F.sum("size")).first()[0]
     if total is None:
         return _numbered(rows)
@@ -69,6 +70,13 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
     return _numbered(rows)
 
 
+def _one_kind_for_copies(rows: DataFrame) -> DataFrame:
+    """Give the copies of a text the smallest of their kinds."""
+    kinds = rows.groupBy("text_id").agg(F.min("at.kind").alias("kind"), F.max("at.kind").alias("highest"))
+    rows = rows.join(kinds.where("kind < highest").drop("highest"), "text_id", "left")
+    return rows.withColumn("at", F.col("at").withField("kind", F.coalesce("kind", "at.kind"))).drop("kind", "text_id")
+
+
 DIMENSIONS = ["length", "density", "kind"]
 
 

@@ -27,10 +27,10 @@ def test_shards_are_whole_and_near_equal(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_equal_texts_stay_together_when_light(spark):
+def test_equal_texts_stay_together_whatever_their_languages(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(100, 300))) for _ in range(3000)]
-    docs = spark.createDataFrame([(i, texts[i // 2], "en") for i in range(6000)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(i, texts[i // 2], ["en", "de", None][i % 3]) for i in range(6000)], "doc_id long, text string, lang string")
     places = defaultdict(set)
     for r in assign_shards(docs, shards=4).collect():
         places[r.text_crc32].add(r.shard)

@@ -3,6 +3,10 @@
 Each stage takes the documents its predecessor kept.  All but the last return the
 columns of the documents table; `run` writes each stage's result to the shared folder
 and reads it back for the next.
+
+Every stage takes an empty table, and columns of any other names.  Rows that share an id are
+one document where documents are compared, and stay or go together there; the first stage
+judges them row by row.
 """
 
 from __future__ import annotations
@@ -19,26 +23,35 @@ from feedsmith.llm.storage import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base rules and every cutoff certified on the labels."""
+    """Documents that pass the base rules and every cutoff certified on the labels; null texts have no words and go."""
     judged = apply_quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return judged.where("kept").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without lines that an earlier document has; documents with nothing else go."""
+    """Texts without lines that an earlier document has; documents with nothing else go.
+
+    Null texts, and rows with a null id, stay as they are.
+    """
     cleaned = drop_repeated_lines(docs).where((F.size("dropped") == 0) | (F.trim(F.replace("text", F.lit("\n"))) != ""))
-    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.size("dropped") == 0, F.col("row.n_chars")).otherwise(
+            F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each component of near duplicates, the document with the smallest id."""
+    """Of each component of near duplicates, the document with the smallest id.
+
+    Null and blank texts are nobody's duplicates; rows with a null id stay.
+    """
     repeats = jaccard_components(docs).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(stored(repeats, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which benchmark passages take less than a twentieth of the words."""
+    """Documents in which benchmark passages take less than a twentieth of the words; null ids and texts stay."""
     index = decontamination.build_index(docs)
     matches = decontamination.search_index(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), slop=0)
     found = decontamination.contamination(index, matches).where("contaminated").select("doc_id").distinct()
@@ -46,7 +59,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each remaining text, checked by decoding them."""
+    """Token ids of each remaining text, checked by decoding them; null for a null text."""
     encoded = pieces.encode(docs.select("doc_id", "text"), pieces.load_model(model_path()))
     return encoded.select("row.doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 

@@ -38,7 +38,6 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
 STEPS = 1000  # scores are compared in thousandths
 LEXICON_DOCUMENTS = 20_000  # labelled documents the abusive-word list is learned from, at most
-LEXICON_WORDS = 500
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_abusive"]
 
 # score of each rule: the share of a text that is suspect
@@ -127,22 +126,25 @@ def learn_abusive_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     """Words that occur almost only in documents labelled toxic.
 
     Learned from at most LEXICON_DOCUMENTS labelled documents of one fold, which the
-    cutoffs are not tested on.
+    cutoffs are not tested on.  Copies of a text count once.
     """
     sample = (labels.where(F.col("toxic").isNotNull() & (_fold(id_col) == 0)).groupBy(id_col)
               .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64(F.col(id_col), F.lit(1))).limit(LEXICON_DOCUMENTS))
     words = F.explode(F.array_distinct(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+")))
-    found = (docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select("toxic", words.alias("word"))
+    texts = (docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
+             .withColumn("text_id", F.xxhash64(text_col)).dropDuplicates(["toxic", "text_id"]))
+    found = (texts.select("toxic", words.alias("word"))
              .where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")))
-    rows = found.where("toxic >= 10 and toxic >= 0.9 * n").orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS)
-    return [r["word"] for r in rows.collect()]
+    return sorted(r["word"] for r in found.where("toxic >= 10 and toxic >= 0.9 * n").collect())
 
 
 def choose_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
-                   risk: float = 0.01, error: float = 0.1) -> DataFrame:
+                   risk: float = 0.05, error: float = 0.1) -> DataFrame:
     """(stratum, rule, cutoff, n_good, good_rejected): the certified cutoffs, stored under the shared folder.
 
-    `counted` comes from `text_counts`.  Good documents are labelled quality 1 and not
+    With a chance of at least 1 - `error`, the rules together reject no more than a share of
+    `risk` of the good documents of any stratum: each rule may reject an equal part of it, and
+    `error` is divided among all tests.  `counted` comes from `text_counts`.  Good documents are labelled quality 1 and not
     toxic; of the certified cutoffs the one that best tells them from the others is
     taken.  Rows with a null label or in the fold of the word list are left out; a null
     stratum is a stratum of its own.
@@ -160,7 +162,7 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     def choose(table: pd.DataFrame) -> pd.DataFrame:
         cutoff, n_good, rejected = best_cutoff(
-            *(np.bincount(table["score"], table[c], STEPS + 1).astype(int) for c in ("good", "bad")), risk, error / tests)
+            *(np.bincount(table["score"], table[c], STEPS + 1).astype(int) for c in ("good", "bad")), risk / len(RULES), error / tests)
         return pd.DataFrame({"stratum": [table["stratum"][0]], "rule": [table["rule"][0]], "cutoff": [cutoff],
                              "n_good": [n_good], "good_rejected": [rejected]})
 

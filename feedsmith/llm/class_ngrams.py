@@ -9,7 +9,8 @@ class after the previous token's class, times that of the token in its class; a
 below that count also has its own share among the words of its ending.
 
 All counts cover every training document.  Words travel as 64-bit hashes, packed by
-buckets: one pass counts words, one counts neighbours, one scores.  Only the
+buckets: one pass counts words, one numbers the tokens of the training texts, on which
+all passes of the clustering run, and one scores.  Only the
 vocabulary of clustered words is broadcast; counts of rarer words are joined by bucket.
 """
 
@@ -44,6 +45,7 @@ CLASSES = 32
 SWEEPS = 12
 SHARED_WORDS = 200_000  # most frequent words, whose counts every task holds besides those of clustered words
 END = np.uint64(0)  # the token that closes a text
+HELD_COUNTS = 2_000_000  # neighbour counts that a task adds up before it passes them on
 COUNT_STEPS = 64  # of the histogram of word counts, per doubling
 
 
@@ -182,17 +184,43 @@ def _units(hashes: np.ndarray, endings: np.ndarray, words: np.ndarray, units: np
     return np.where(own >= 0, own, endings)
 
 
-def _neighbours(texts: DataFrame, words: np.ndarray, units: np.ndarray, n_units: int) -> np.ndarray:
-    """How often each unit follows each other: a matrix of fixed size, summed over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, units))
+def _number_tokens(texts: DataFrame, words: np.ndarray) -> DataFrame:
+    """(tokens): for each block of texts, the place of every token among `words`, or -1 less its ending.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n_units * n_units, dtype=np.int64)
+    Stored once, so that the passes of the training need not cut and hash the texts again.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 hashes, endings, _ = _tokens(block)
-                after = _units(hashes, endings, *shared.value)
-                before = np.r_[_units(np.array([END]), np.zeros(1, int), *shared.value), after[:-1]]
+                place, known = _lookup(shared.value, hashes)
+                yield pa.RecordBatch.from_arrays(
+                    [binary_column([np.where(known, place, -1 - endings).astype(np.int32)])], ["tokens"])
+
+    return stored(texts.mapInArrow(number, "tokens binary"), "numbered-tokens")
+
+
+def _unit_of_tokens(units: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """The unit of each numbered token: a word's own, or that of its ending; negative numbers count from the end."""
+    return np.r_[np.where(units >= 0, units, endings), np.arange(ENDINGS)[::-1]]
+
+
+def _neighbours(numbered: DataFrame, end: int, units: np.ndarray, n_units: int) -> np.ndarray:
+    """How often each unit follows each other: a matrix of fixed size, summed over all texts.
+
+    `units` holds the unit of each numbered token, `end` is the number of the closing one.
+    """
+    shared = numbered.sparkSession.sparkContext.broadcast(units)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = shared.value
+        total = np.zeros(n_units * n_units, dtype=np.int64)
+        for batch in batches:
+            for tokens in batch.column(0):
+                after = units[_read(tokens, np.int32)]
+                before = np.r_[units[end], after[:-1]]
                 total += np.bincount(before * n_units + after, minlength=len(total))
         for row in range(0, n_units, 64):
             part = total[row * n_units : (row + 64) * n_units]
@@ -211,7 +239,7 @@ def _neighbours(texts: DataFrame, words: np.ndarray, units: np.ndarray, n_units:
 
     schema = "row int, places binary, counts binary"
     matrix = np.zeros(n_units * n_units, dtype=np.int64)
-    for row in texts.mapInArrow(count, schema).groupBy("row").applyInArrow(add_up, schema).toLocalIterator():
+    for row in numbered.mapInArrow(count, schema).groupBy("row").applyInArrow(add_up, schema).toLocalIterator():
         matrix[row["row"] * n_units + np.frombuffer(row["places"], np.int32)] = np.frombuffer(row["counts"], np.int64)
     return matrix.reshape(n_units, n_units)
 
@@ -265,38 +293,49 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     return classes
 
 
-def _class_pairs(texts: DataFrame, words: np.ndarray, units: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _class_pairs(numbered: DataFrame, end: int, units: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """How often each class follows each other."""
-    of_words = np.where(units >= 0, ENDINGS + classes[units], -1)
-    pairs = _neighbours(texts, words, of_words, ENDINGS + CLASSES)
+    pairs = _neighbours(numbered, end, np.where(units < ENDINGS, units, ENDINGS + classes[units]), ENDINGS + CLASSES)
     member = np.eye(CLASSES)[np.r_[classes[:ENDINGS], np.arange(CLASSES)]]
     return member.T @ pairs @ member
 
 
-def _best_classes(texts: DataFrame, words: np.ndarray, units: np.ndarray, classes: np.ndarray,
-                  joint: np.ndarray) -> np.ndarray:
+def _add_counts(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct places and their summed counts."""
+    places, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return places, np.bincount(at, np.concatenate([f[1] for f in found]), len(places)).astype(np.int64)
+
+
+def _best_classes(numbered: DataFrame, end: int, units: np.ndarray, classes: np.ndarray, joint: np.ndarray) -> np.ndarray:
     """The class of each unit that makes its neighbours' classes most likely, all others staying where they are."""
     by_chance = np.outer(joint.sum(1), joint.sum(0)) / max(joint.sum(), 1)
     follows = np.log((joint + 1) / (by_chance + 1))
-    n_buckets, width = _bucket_count(texts), 2 * CLASSES
-    shared = texts.sparkSession.sparkContext.broadcast((words, units, classes))
+    n_buckets, width = _bucket_count(numbered), 2 * CLASSES
+    shared = numbered.sparkSession.sparkContext.broadcast((units, classes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, units, classes = shared.value
-        end = _units(np.array([END]), np.zeros(1, int), words, units)
+        units, classes = shared.value
+
+        def added_up() -> pa.RecordBatch:
+            places, counts = _add_counts(found)
+            return _packed((places // width % n_buckets).astype(np.int32), ["places", "counts"], [places, counts])
+
+        found, size = [], 0
         for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                hashes, endings, _ = _tokens(block)
-                after = _units(hashes, endings, words, units)
-                before = np.r_[end, after[:-1]][: len(after)]
-                places, counts = np.unique(np.concatenate(
-                    [after * width + classes[before], before * width + CLASSES + classes[after]]), return_counts=True)
-                yield _packed((places // width % n_buckets).astype(np.int32), ["places", "counts"],
-                              [places.astype(np.int64), counts.astype(np.uint32)])
+            for tokens in batch.column(0):
+                after = units[_read(tokens, np.int32)]
+                before = np.r_[units[end], after[:-1]]
+                found.append(np.unique(np.concatenate(
+                    [after * width + classes[before], before * width + CLASSES + classes[after]]), return_counts=True))
+                size += len(found[-1][0])
+                if size > HELD_COUNTS:
+                    yield added_up()
+                    found, size = [], 0
+        if found:
+            yield added_up()
 
     def choose(key: tuple, table: pa.Table) -> pa.Table:
-        places, counts = (np.concatenate([_read(v, kind) for v in table.column(name)])
-                          for name, kind in (("places", np.int64), ("counts", np.uint32)))
+        places, counts = (np.concatenate([_read(v, np.int64) for v in table.column(name)]) for name in ("places", "counts"))
         present, at = np.unique(places // width, return_inverse=True)
         near = np.bincount(at * width + places % width, counts, len(present) * width).reshape(-1, width)
         before, after = near[:, :CLASSES], near[:, CLASSES:]
@@ -304,7 +343,7 @@ def _best_classes(texts: DataFrame, words: np.ndarray, units: np.ndarray, classe
         return pa.table({"units": binary_column([present]), "classes": binary_column([fit.argmax(1).astype(np.int64)])})
 
     best = classes.copy()
-    counted = texts.mapInArrow(count, "bucket int, places binary, counts binary")
+    counted = numbered.mapInArrow(count, "bucket int, places binary, counts binary")
     for row in counted.groupBy("bucket").applyInArrow(choose, "units binary, classes binary").toLocalIterator():
         best[np.frombuffer(row["units"], np.int64)] = np.frombuffer(row["classes"], np.int64)
     return best
@@ -318,13 +357,17 @@ def train(texts: DataFrame, counted: DataFrame) -> ClassModel:
     units = np.full(len(words), -1)
     units[own] = ENDINGS + np.arange(len(own))
     seeds = np.where(units < ENDINGS + SEED_WORDS, units, -1)
-    classes = exchange_clusters(_neighbours(texts, words, seeds, ENDINGS + SEED_WORDS))
+    numbered = _number_tokens(texts, words)
+    place, known = _lookup(words, np.array([END], np.uint64))
+    end = int(place[0]) if known[0] else -1
+    classes = exchange_clusters(_neighbours(numbered, end, _unit_of_tokens(seeds, endings), ENDINGS + SEED_WORDS))
     # the other words start in the class of their ending
     classes = np.r_[classes[: ENDINGS + len(own[:SEED_WORDS])], classes[endings[own[SEED_WORDS:]]]]
-    joint = _class_pairs(texts, words, units, classes)
+    of_tokens = _unit_of_tokens(units, endings)
+    joint = _class_pairs(numbered, end, of_tokens, classes)
     for _ in range(CORPUS_SWEEPS):
-        classes = _best_classes(texts, words, units, classes, joint)
-        joint = _class_pairs(texts, words, units, classes)
+        classes = _best_classes(numbered, end, of_tokens, classes, joint)
+        joint = _class_pairs(numbered, end, of_tokens, classes)
     rest_tokens = ending_tokens - np.bincount(endings[own], counts[own], ENDINGS)
     unit_counts = np.r_[rest_tokens, counts[own]]
     class_counts = np.bincount(classes, unit_counts + 1, CLASSES)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)  # piece type
 UNIGRAM, BPE = 1, 2  # model types of the file format
 MAX_MODEL_BYTES = 64 << 20  # a model is broadcast to every executor
 ENCODE_BYTES = 1 << 20  # text encoded per call
-REMEMBERED_WORDS = 400_000  # words whose ids a worker keeps, about 100 MB
+REMEMBERED_BYTES = 100 << 20  # memory for the words whose ids a worker keeps
+LONGEST_REMEMBERED = 100  # characters; text without spaces is one word, seldom met again
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 PROBES = [
@@ -95,6 +97,7 @@ class PieceTokenizer:
         # where no piece continues past a space, words are encoded one by one and remembered
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.spelling = [bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(SPACE, " ").encode()
                          for piece, kind in zip(pieces, kinds, strict=True)]
 
@@ -105,13 +108,19 @@ class PieceTokenizer:
         marked = [self.prefix + text.replace(" ", SPACE) if text else "" for text in texts]
         parts = [WORD.findall(text) if self.by_word else [text] for text in marked]
         words = set().union(*parts)
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
-            new = list(words)
+            self.known_bytes = 0
+        new = [word for word in words if word not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, dtype=np.int32).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+            else:
+                self.known_bytes += sys.getsizeof(word) + sys.getsizeof(self.known[word]) + 100  # 100: its place in the table
+        return encoded
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The text of each id sequence; bytes that form no character become replacement characters."""
@@ -184,6 +193,28 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", threads: int =
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>, round_trip boolean")
 
 
+def encode_packed(docs: DataFrame, model: bytes, text_col: str = "text", id_bytes: int = 2,
+                  threads: int = 2) -> DataFrame:
+    """(tokens): the ids of each text as little-endian integers of `id_bytes`, as flat token files hold them.
+
+    Null and empty texts have no ids.  A model with more pieces than `id_bytes` can number is refused.
+    """
+    if len(PieceTokenizer(model).spelling) > 256**id_bytes:
+        raise ValueError(f"the model has more pieces than {id_bytes} bytes can number")
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(shared.value, threads)
+        for batch in batches:
+            for block in text_blocks(batch.column(0), ENCODE_BYTES):
+                texts = batch.column(0).slice(block.first, block.size).fill_null("").to_pylist()
+                packed = [np.frombuffer(ids, np.int32).astype(f"<u{id_bytes}").tobytes() for ids in tokenizer.encode(texts)]
+                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["tokens"])
+
+    return docs.select(text_col).mapInArrow(run, "tokens binary")
+
+
 def decode(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
     """(row, text): each row as a struct and the text of its token ids; null ids give null text."""
     ship_package(encoded.sparkSession)

@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedsmith.llm.pieces import decode, differences, encode, load_model
+from feedsmith.llm.pieces import PieceTokenizer, decode, differences, encode, encode_packed, load_model
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,22 @@ def test_decoding_restores_texts(documents, model):
         (str(i), t.replace("▁", " "), "▁" not in t) for i, t in rows if t is not None)
     assert [(r.text, r.row.ids) for r in restored if r.row.doc_id == 3] == [(None, None)]
     assert encode(documents([]), model).count() == 0
+
+
+def test_packed_ids_are_those_of_the_encoding(documents, model):
+    docs = documents([(1, "Zwei  Wörter\n"), (2, ""), (3, None), (4, "日本" * 3_000)])
+    expected = sorted(r.ids or [] for r in encode(docs, model).select("ids").collect())
+    for id_bytes in (2, 4):
+        packed = encode_packed(docs, model, id_bytes=id_bytes).collect()
+        assert sorted(np.frombuffer(r.tokens, f"<u{id_bytes}").tolist() for r in packed) == expected
+    with pytest.raises(ValueError, match="more pieces"):
+        encode_packed(docs, model, id_bytes=1)
+
+
+def test_forgets_long_words_and_a_full_store(model, monkeypatch):
+    monkeypatch.setattr("feedsmith.llm.pieces.REMEMBERED_BYTES", 500)
+    tokenizer = PieceTokenizer(model)
+    first = tokenizer.encode(["one two three four five", "x" * 5_000])
+    assert max(map(len, tokenizer.known)) < 100
+    assert tokenizer.encode(["one two three four five", "x" * 5_000]) == first
+    assert tokenizer.encode(["six"]) and len(tokenizer.known) == 1

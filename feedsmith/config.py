@@ -45,12 +45,19 @@ class MappedColumn:
     header positions match, the last one wins.  `dtype` is the staged type:
     'bigint' or 'int' read a whole number, 'double' a decimal, 'string' keeps
     the cell text unchanged.  Optional columns are null when a file lacks them.
+
+    `role` says what the warehouse keeps it as: the 'month' or 'item' that a
+    measurement belongs to, an 'attribute' of the item, or a 'measure' of the
+    month; columns without a role are validated but not stored.  `stored_as` is
+    the type there, where it differs from `dtype`.
     """
 
     source: str
     target: str
     dtype: str
     required: bool = True
+    role: str | None = None
+    stored_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -80,10 +87,10 @@ DEFAULT_RULES: tuple[Rule, ...] = (
 
 # The default header mapping, in output order.
 DEFAULT_MAPPING: tuple[MappedColumn, ...] = (
-    MappedColumn("INDEX_DATE", "date", "bigint"),
-    MappedColumn("ITEM_ID", "item_id", "string"),
-    MappedColumn("ITEM_DESC", "item_desc", "string"),
-    MappedColumn("ALL_GM_INDEX", "item_index", "double"),
+    MappedColumn("INDEX_DATE", "date", "bigint", role="month", stored_as="date"),
+    MappedColumn("ITEM_ID", "item_id", "string", role="item"),
+    MappedColumn("ITEM_DESC", "item_desc", "string", role="attribute"),
+    MappedColumn("ALL_GM_INDEX", "item_index", "double", role="measure", stored_as="float"),
 )
 
 DUPLICATE_REASON = "Duplicate entries"
@@ -120,53 +127,41 @@ class ProcessorConfig:
 
 
 @dataclass(frozen=True)
-class TableModel:
-    """The entity and measurement tables of the warehouse.
+class Warehouse:
+    """The two tables a feed is loaded into, read off the columns mapped from its files.
 
-    Column types are Spark DDL type names.  Measurements whose type is a
-    floating type are compared with `float_tolerance` when changes are counted;
-    other columns must be equal.
+    Items have one row each, with their attributes; measurements one row for each
+    month and item.  A measure of a floating type counts as changed when it moves by
+    more than `tolerance`, every other column when it differs at all.
     """
 
-    id_column: str = "item_id"
-    date_column: str = "date"
-    entity_columns: tuple[tuple[str, str], ...] = (("item_desc", "string"),)
-    measurement_columns: tuple[tuple[str, str], ...] = (("item_index", "float"),)
-    entity_table: str = "items"
-    data_table: str = "cpi_data"
-    float_tolerance: float = 0.001
-    id_type: str = "string"
+    columns: tuple[MappedColumn, ...] = DEFAULT_MAPPING
+    items: str = "items"
+    measurements: str = "cpi_data"
+    tolerance: float = 0.001
 
-    @property
-    def entity_names(self) -> list[str]:
-        return [n for n, _ in self.entity_columns]
+    def stored(self, *roles: str) -> dict[str, str]:
+        """Name and stored type of the columns with these roles, role by role; VARCHAR without a length is a string."""
+        found = {c.target: c.stored_as or c.dtype for role in roles for c in self.columns if c.role == role}
+        return {name: "string" if kind.upper() == "VARCHAR" else kind for name, kind in found.items()}
 
     @property
-    def measurement_names(self) -> list[str]:
-        return [n for n, _ in self.measurement_columns]
+    def item_key(self) -> list[str]:
+        return list(self.stored("item"))
 
     @property
-    def measurement_keys(self) -> list[str]:
-        return [self.date_column, self.id_column]
-
-    def entity_ddl(self) -> str:
-        cols = [(self.id_column, self.id_type)] + list(self.entity_columns)
-        return ", ".join(f"{n} {ddl_type(t)}" for n, t in cols)
-
-    def measurement_ddl(self) -> str:
-        cols = [(self.date_column, "date"), (self.id_column, self.id_type)] + list(self.measurement_columns)
-        return ", ".join(f"{n} {ddl_type(t)}" for n, t in cols)
+    def measurement_key(self) -> list[str]:
+        return list(self.stored("month", "item"))
 
+    @property
+    def month(self) -> str:
+        return self.measurement_key[0]
 
-def ddl_type(name: str) -> str:
-    """Accept SQL type names such as VARCHAR that Spark DDL spells differently."""
-    upper = name.strip().upper()
-    if upper == "VARCHAR" or upper.startswith("VARCHAR("):
-        return "string"
-    return name
+    @property
+    def item(self) -> str:
+        return self.item_key[0]
 
 
 DEFAULT_LINKS = LinkConfig()
 DEFAULT_PROCESSOR = ProcessorConfig()
-DEFAULT_TABLES = TableModel()
-
+DEFAULT_WAREHOUSE = Warehouse()

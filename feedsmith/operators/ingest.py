@@ -72,12 +72,18 @@ def map_file_headers(landed: DataFrame, cfg: ProcessorConfig = DEFAULT_PROCESSOR
 
 
 def file_errors(landed: DataFrame, cfg: ProcessorConfig = DEFAULT_PROCESSOR) -> DataFrame:
-    """Data files that cannot be ingested, with a message; the others still load."""
+    """Data files that cannot be ingested, with a message; the others still load.
+
+    Where `landed` has an `error` column, as decoded folders do, it gives the reason.
+    """
     files = data_files(landed, cfg)
+    reason = F.lit("no header row")
+    if "error" in landed.columns:
+        reason = F.coalesce("error", reason)
     unreadable = files.filter(F.col("header").isNull()).select(
         F.col("path").alias("source_file"),
         F.lit("unreadable").alias("kind"),
-        F.lit("File could not be read: no header row").alias("error"),
+        F.concat(F.lit("File could not be read: "), reason).alias("error"),
     )
     quoted = F.transform("missing", lambda x: F.concat(F.lit("'"), x, F.lit("'")))
     incomplete = map_file_headers(landed, cfg).filter(F.size("missing") > 0).select(

@@ -19,31 +19,29 @@ EXACT_BELOW = 100
 
 def approx_distinct(df: DataFrame, group: list[str], value: Column, name: str,
                     rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group, a sketch estimate of distinct `value`s, exact for small groups.
+    """Per group, its `rows` and a sketch estimate of distinct `value`s, exact for small groups.
 
     One sketch aggregation covers every group.  Groups whose estimate is below
     twice `exact_below` (far above the sketch error there) are counted again
     exactly; only their rows take part in that second, small aggregation.
     """
     keyed = df.select(*group, value.alias("_v"))
-    est = keyed.groupBy(*group).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
+    est = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("_v", rsd).alias("_approx"))
     small = est.filter(F.col("_approx") < 2 * exact_below).select(*group)
     exact = (keyed.join(small, group, "left_semi").distinct()
              .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact")))
     return est.join(exact, group, "left").select(
-        *group, F.coalesce("_exact", "_approx").cast("bigint").alias(name))
+        *group, "rows", F.coalesce("_exact", "_approx").cast("bigint").alias(name))
 
 
 def approx_items_per_month(staged: DataFrame) -> DataFrame:
     rows = staged.filter(F.col("date").isNotNull() & F.col("item_id").isNotNull())
-    return approx_distinct(rows, ["date"], F.col("item_id"), "approx_items")
+    return approx_distinct(rows, ["date"], F.col("item_id"), "approx_items").drop("rows")
 
 
 def approx_keys_per_file(staged: DataFrame) -> DataFrame:
     rows = staged.filter(F.col("date").isNotNull() & F.col("item_id").isNotNull())
-    est = approx_distinct(rows, ["source_file"], F.struct("date", "item_id"), "approx_keys")
-    counts = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(est, "source_file").select("source_file", "rows", "approx_keys")
+    return approx_distinct(rows, ["source_file"], F.struct("date", "item_id"), "approx_keys")
 
 
 def cross_file_conflicts(tagged: DataFrame) -> DataFrame:

@@ -13,22 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsmith.config import DEFAULT_TABLES, TableModel, ddl_type
+from feedsmith.config import DEFAULT_WAREHOUSE, Warehouse
 from feedsmith.functions.values import strip_white_space, value_changed
 
 
-def conform_entities(df: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
-    """Explicit casts to the entity table's declared types; missing columns fail."""
-    cols = [F.col(model.id_column).cast(ddl_type(model.id_type)).alias(model.id_column)]
-    cols += [F.col(n).cast(ddl_type(t)).alias(n) for n, t in model.entity_columns]
-    return df.select(*cols)
+def conform_entities(df: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
+    """Explicit casts to the item table's types; missing columns fail."""
+    return df.select(*[F.col(n).cast(t).alias(n) for n, t in model.stored("item", "attribute").items()])
 
 
-def conform_measurements(df: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
-    cols = [F.col(model.date_column).cast("date").alias(model.date_column),
-            F.col(model.id_column).cast(ddl_type(model.id_type)).alias(model.id_column)]
-    cols += [F.col(n).cast(ddl_type(t)).alias(n) for n, t in model.measurement_columns]
-    return df.select(*cols)
+def conform_measurements(df: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
+    """Explicit casts to the measurement table's types; missing columns fail."""
+    return df.select(*[F.col(n).cast(t).alias(n) for n, t in model.stored("month", "item", "measure").items()])
 
 
 def first_of_each_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -42,34 +38,33 @@ def first_of_each_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colu
     return rows.select("*", place.alias("place_of_key")).where("place_of_key = 1").drop("place_of_key")
 
 
-def batch_entities(clean: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
+def batch_entities(clean: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """One row per id: the entity columns of its row with the latest date.
 
     `max_by` is combined map-side, so an id with very many rows stays spread.
     """
-    attrs = F.struct(*model.entity_names)
-    latest = F.max_by(attrs, F.col(model.date_column)).alias("latest")
-    out = clean.groupBy(model.id_column).agg(latest)
-    return conform_entities(out.select(model.id_column, *[F.col(f"latest.{n}").alias(n)
-                                                            for n in model.entity_names]), model)
+    attributes = list(model.stored("attribute"))
+    latest = F.max_by(F.struct(*attributes), F.col(model.month)).alias("latest")
+    out = clean.groupBy(model.item).agg(latest)
+    return conform_entities(out.select(model.item, *[F.col(f"latest.{n}").alias(n) for n in attributes]), model)
 
 
-def batch_measurements(clean: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
+def batch_measurements(clean: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """The measurement rows of a batch, in the table's types."""
     return conform_measurements(clean, model)
 
 
-def entity_changed(model: TableModel = DEFAULT_TABLES, old: str = "old_", new: str = "new_") -> Column:
+def entity_changed(model: Warehouse = DEFAULT_WAREHOUSE, old: str = "old_", new: str = "new_") -> Column:
     out = F.lit(False)
-    for n, t in model.entity_columns:
-        out = out | value_changed(F.col(old + n), F.col(new + n), t, model.float_tolerance)
+    for n, t in model.stored("attribute").items():
+        out = out | value_changed(F.col(old + n), F.col(new + n), t, model.tolerance)
     return out
 
 
-def measurement_changed(model: TableModel = DEFAULT_TABLES, old: str = "old_", new: str = "new_") -> Column:
+def measurement_changed(model: Warehouse = DEFAULT_WAREHOUSE, old: str = "old_", new: str = "new_") -> Column:
     out = F.lit(False)
-    for n, t in model.measurement_columns:
-        out = out | value_changed(F.col(old + n), F.col(new + n), t, model.float_tolerance)
+    for n, t in model.stored("measure").items():
+        out = out | value_changed(F.col(old + n), F.col(new + n), t, model.tolerance)
     return out
 
 
@@ -80,21 +75,21 @@ def _pair(stored: DataFrame, batch: DataFrame, keys: list[str], values: list[str
     return s.join(b, keys)
 
 
-def entity_pairs(stored: DataFrame, batch: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
-    return _pair(stored, batch, [model.id_column], model.entity_names)
+def entity_pairs(stored: DataFrame, batch: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
+    return _pair(stored, batch, model.item_key, list(model.stored("attribute")))
 
 
-def measurement_pairs(stored: DataFrame, batch: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
-    return _pair(stored, batch, model.measurement_keys, model.measurement_names)
+def measurement_pairs(stored: DataFrame, batch: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
+    return _pair(stored, batch, model.measurement_key, list(model.stored("measure")))
 
 
-def count_changed_entities(stored: DataFrame, batch: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
+def count_changed_entities(stored: DataFrame, batch: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """Existing ids whose attributes the batch changes (null on a side never counts)."""
     return entity_pairs(stored, batch, model).agg(F.count_if(entity_changed(model)).alias("changed_items"))
 
 
 def count_changed_measurements(stored: DataFrame, batch: DataFrame,
-                               model: TableModel = DEFAULT_TABLES) -> DataFrame:
+                               model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """Existing keys whose values the batch changes beyond the tolerance."""
     return measurement_pairs(stored, batch, model).agg(
         F.count_if(measurement_changed(model)).alias("changed_measurements"))
@@ -130,10 +125,10 @@ def key_violations(df: DataFrame, keys: list[str], table_name: str, date_column:
 
 
 def orphan_measurements(measurements: DataFrame, entities: DataFrame,
-                        model: TableModel = DEFAULT_TABLES) -> DataFrame:
+                        model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """Measurements whose id has no entity row (exact comparison)."""
-    ids = entities.select(model.id_column)
-    return measurements.join(ids, model.id_column, "left_anti").select(model.date_column, model.id_column)
+    ids = entities.select(model.item)
+    return measurements.join(ids, model.item, "left_anti").select(model.month, model.item)
 
 
 def load_counts(stored: DataFrame, batch: DataFrame, keys: list[str], changed: Column) -> DataFrame:
@@ -150,10 +145,10 @@ def load_counts(stored: DataFrame, batch: DataFrame, keys: list[str], changed: C
                     F.count_if("c").alias("updated_rows"))
 
 
-def table_stats(entities: DataFrame, measurements: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
+def table_stats(entities: DataFrame, measurements: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """Both row counts and the measurement date range (null when empty), in one pass."""
     e = entities.select(F.lit(True).alias("is_entity"), F.lit(None).cast("date").alias("d"))
-    m = measurements.select(F.lit(False).alias("is_entity"), F.col(model.date_column).alias("d"))
+    m = measurements.select(F.lit(False).alias("is_entity"), F.col(model.month).alias("d"))
     return e.unionByName(m).agg(
         F.count_if("is_entity").alias("entity_rows"),
         F.count_if(~F.col("is_entity")).alias("measurement_rows"),
@@ -163,11 +158,11 @@ def table_stats(entities: DataFrame, measurements: DataFrame, model: TableModel
 
 
 def preview_tables(entities: DataFrame, measurements: DataFrame, limit: int = 5,
-                   model: TableModel = DEFAULT_TABLES) -> DataFrame:
+                   model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """The first `limit` rows of each table in key order (a top-k per table)."""
-    idc, dc = model.id_column, model.date_column
-    first_name = model.entity_names[0] if model.entity_names else None
-    first_value = model.measurement_names[0] if model.measurement_names else None
+    idc, dc = model.item, model.month
+    first_name = next(iter(model.stored("attribute")), None)
+    first_value = next(iter(model.stored("measure")), None)
     e = entities.orderBy(idc).limit(limit)
     e = e.select(
         F.lit("entity").alias("table_role"),
@@ -189,13 +184,13 @@ def preview_tables(entities: DataFrame, measurements: DataFrame, limit: int = 5,
     return e.unionByName(m)
 
 
-def revision_report(stored: DataFrame, batch: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
+def revision_report(stored: DataFrame, batch: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """Stored measurements the batch revises: old and new value, and whether counted."""
-    value = model.measurement_names[0]
+    value = next(iter(model.stored("measure")))
     pairs = measurement_pairs(stored, batch, model)
     old, new = F.col("old_" + value), F.col("new_" + value)
     return pairs.filter(~old.eqNullSafe(new)).select(
-        model.date_column, model.id_column,
+        model.month, model.item,
         old.alias("old_index"), new.alias("new_index"),
         (new.cast("double") - old.cast("double")).alias("delta"),
         measurement_changed(model).alias("counted"),
@@ -226,13 +221,13 @@ def items_missing_from_batch(stored_items: DataFrame, stored_index: DataFrame,
     return missing.join(last, "item_id", "left").select("item_id", "item_desc", "last_date")
 
 
-def month_coverage_gaps(measurements: DataFrame, model: TableModel = DEFAULT_TABLES) -> DataFrame:
+def month_coverage_gaps(measurements: DataFrame, model: Warehouse = DEFAULT_WAREHOUSE) -> DataFrame:
     """Months strictly between an item's first and last measurement with no row.
 
     Each item's span is expanded to its months (bounded by the calendar span of
     the table, not by the row count) and anti-joined with the rows present.
     """
-    idc, dc = model.id_column, model.date_column
+    idc, dc = model.item, model.month
     spans = measurements.groupBy(idc).agg(F.min(dc).alias("lo"), F.max(dc).alias("hi"))
     start = F.add_months(F.trunc("lo", "month"), 1)
     months = spans.filter(F.add_months(F.trunc("lo", "month"), 1) < F.col("hi")).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedsmith.config import DEFAULT_PROCESSOR, DEFAULT_TABLES, MappedColumn, TableModel
+from feedsmith.config import DEFAULT_PROCESSOR, DEFAULT_WAREHOUSE, MappedColumn, Warehouse
 from feedsmith.functions.values import yyyymm_to_date
 from feedsmith.operators import warehouse as W
 from feedsmith.operators.quality import valid_rows
@@ -25,10 +25,10 @@ from feedsmith.sources.tables import FeedTables
 class Batch:
     """The batch of one processing run and the stored tables it is loaded into."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, model: TableModel = DEFAULT_TABLES,
+    def __init__(self, spark: SparkSession, tables_dir: str, model: Warehouse = DEFAULT_WAREHOUSE,
                  run: FeedRun | None = None, materialize: bool = False):
-        """`materialize` writes the clean rows once to the shared work folder, for
-        loads, which derive both tables from them and act on them several times."""
+        """`materialize` writes the clean rows once to the shared work folder, for loads
+        and reports that derive several tables from them, so that the feed is read once."""
         self.spark = spark
         self.model = model
         self.tables = FeedTables(spark, tables_dir)
@@ -50,10 +50,10 @@ class Batch:
         return W.conform_measurements(self.tables.stored_index, self.model)
 
     def items_after(self) -> DataFrame:
-        return W.upsert_frame(self.stored_items, self.items, [self.model.id_column])
+        return W.upsert_frame(self.stored_items, self.items, self.model.item_key)
 
     def measurements_after(self) -> DataFrame:
-        return W.upsert_frame(self.stored_index, self.measurements, self.model.measurement_keys)
+        return W.upsert_frame(self.stored_index, self.measurements, self.model.measurement_key)
 
     def warehouse(self, adopt: bool = True) -> IndexWarehouse:
         wh = IndexWarehouse(self.spark, new_work_dir(self.spark, "warehouse"), self.model)
@@ -104,7 +104,7 @@ def items_missing_from_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated or null keys in the stored and batch tables."""
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     return (W.key_violations(b.stored_items, ["item_id"], "stored_items")
             .unionByName(W.key_violations(b.items, ["item_id"], "batch_items"))
             .unionByName(W.key_violations(b.stored_index, ["date", "item_id"], "stored_index"))
@@ -113,34 +113,34 @@ def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_orphan_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements of the upserted table whose item the upserted entities lack."""
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     return W.orphan_measurements(b.measurements_after(), b.items_after())
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table: rows the load adds and existing rows it materially changes."""
-    b, m = Batch(spark, tables_dir), DEFAULT_TABLES
-    e = W.load_counts(b.stored_items, b.items, [m.id_column], W.entity_changed(m))
-    x = W.load_counts(b.stored_index, b.measurements, m.measurement_keys, W.measurement_changed(m))
+    b, m = Batch(spark, tables_dir, materialize=True), DEFAULT_WAREHOUSE
+    e = W.load_counts(b.stored_items, b.items, m.item_key, W.entity_changed(m))
+    x = W.load_counts(b.stored_index, b.measurements, m.measurement_key, W.measurement_changed(m))
     return (e.select(F.lit("entity").alias("table_role"), "new_rows", "updated_rows")
             .unionByName(x.select(F.lit("measurement").alias("table_role"), "new_rows", "updated_rows")))
 
 
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and measurement date range of the upserted tables."""
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     return W.table_stats(b.items_after(), b.measurements_after())
 
 
 def preview_stored_tables(spark: SparkSession, tables_dir: str, limit: int = 5) -> DataFrame:
     """The first rows of each upserted table in key order."""
-    b = Batch(spark, tables_dir)
+    b = Batch(spark, tables_dir, materialize=True)
     return W.preview_tables(b.items_after(), b.measurements_after(), limit)
 
 
 def month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months inside each item's measured span that have no value."""
-    return W.month_coverage_gaps(Batch(spark, tables_dir).measurements_after())
+    return W.month_coverage_gaps(Batch(spark, tables_dir, materialize=True).measurements_after())
 
 
 def ensure_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,19 +196,16 @@ def recreate_index_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The custom table model: item weight and COICOP id carried from the files.
 CUSTOM_COLUMNS = (
-    MappedColumn("ITEM_WEIGHT", "item_weight", "int", required=False),
-    MappedColumn("COICOP_ID", "coicop_id", "string", required=False),
-)
-CUSTOM_MODEL = TableModel(
-    entity_columns=(("item_desc", "string"), ("coicop_id", "string")),
-    measurement_columns=(("item_index", "float"), ("item_weight", "int")),
+    MappedColumn("ITEM_WEIGHT", "item_weight", "int", required=False, role="measure"),
+    MappedColumn("COICOP_ID", "coicop_id", "string", required=False, role="attribute"),
 )
 
 
 def load_custom_table_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load into empty tables with extra typed entity and measurement columns."""
-    run = FeedRun(spark, tables_dir, DEFAULT_PROCESSOR.with_columns(*CUSTOM_COLUMNS))
-    b = Batch(spark, tables_dir, CUSTOM_MODEL, run=run, materialize=True)
+    config = DEFAULT_PROCESSOR.with_columns(*CUSTOM_COLUMNS)
+    run = FeedRun(spark, tables_dir, config)
+    b = Batch(spark, tables_dir, Warehouse(config.mapping), run=run, materialize=True)
     wh = b.warehouse(adopt=False)
     wh.load(b.items, b.measurements)
     return wh.measurements()
@@ -223,8 +220,8 @@ def backfill_releases_in_order(spark: SparkSession, tables_dir: str) -> DataFram
     from one join and one window per item (an item has at most one row per
     month), so no month waits for the previous one to be written.
     """
-    b = Batch(spark, tables_dir)
-    m = DEFAULT_TABLES
+    b = Batch(spark, tables_dir, materialize=True)
+    m = DEFAULT_WAREHOUSE
     meas = W.measurement_pairs(b.stored_index, b.measurements, m)
     per_month_meas = (
         b.measurements.join(meas.select("date", "item_id", W.measurement_changed(m).alias("changed")),

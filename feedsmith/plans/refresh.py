@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsmith.config import DEFAULT_LINKS, DEFAULT_PROCESSOR, DEFAULT_TABLES, LinkConfig, ProcessorConfig
+from feedsmith.config import DEFAULT_LINKS, DEFAULT_PROCESSOR, LinkConfig, ProcessorConfig
 from feedsmith.operators import warehouse as W
 from feedsmith.plans.cataloging import CatalogResult, catalog_job
 from feedsmith.plans.processing import ProcessResult, process_landed_files_job
@@ -62,6 +62,6 @@ def refresh_release_end_to_end(spark: SparkSession, tables_dir: str) -> DataFram
     ledger_dir = f"{work}/ledger"
     Batch(spark, tables_dir).tables.file_ledger.select("file_name", "archive_name", "recorded_at").write.parquet(
         ledger_dir)
-    wh = Batch(spark, tables_dir, DEFAULT_TABLES).warehouse()
+    wh = Batch(spark, tables_dir).warehouse()
     refresh_release(spark, tables_dir, wh, ledger_dir, f"{work}/run")
     return wh.measurements()

@@ -12,6 +12,9 @@ Layout under `root`:
   before the overwrite.  If a load stops part-way, the next load replays the
   staged copy first, so no month is lost or doubled.
 
+- `_ADOPTED`, `_CHECKED`: the tables last taken over from elsewhere, and those whose
+  measurements have since been checked for missing entities.
+
 Dropping a table starts a new, empty version; earlier versions are kept.
 Loads are single-writer.  Counts are taken before any write, since
 DataFrames are lazy.
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsmith.config import DEFAULT_TABLES, TableModel
+from feedsmith.config import DEFAULT_WAREHOUSE, Warehouse
 from feedsmith.operators import warehouse as W
 from feedsmith.session import new_work_dir
 from feedsmith.sources.storage import Storage
@@ -49,25 +52,24 @@ class LoadReport:
 
 
 class IndexWarehouse:
-    def __init__(self, spark: SparkSession, root: str, model: TableModel = DEFAULT_TABLES):
+    def __init__(self, spark: SparkSession, root: str, model: Warehouse = DEFAULT_WAREHOUSE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.model = model
         self.fs = Storage(spark)
-        self.entity_dir = f"{self.root}/{model.entity_table}"
-        self.data_dir = f"{self.root}/{model.data_table}"
+        self.entity_dir = f"{self.root}/{model.items}"
+        self.data_dir = f"{self.root}/{model.measurements}"
         self.loads_dir = f"{self.root}/_loads"
-        self._adopted = False  # whether stored rows still await their foreign-key check
 
     # -- schemas and versions --------------------------------------------------
 
     @property
     def entity_schema(self) -> T.StructType:
-        return T.StructType.fromDDL(self.model.entity_ddl())
+        return _schema(self.model.stored("item", "attribute"))
 
     @property
     def measurement_schema(self) -> T.StructType:
-        return T.StructType.fromDDL(self.model.measurement_ddl())
+        return _schema(self.model.stored("month", "item", "measure"))
 
     def _versions(self, table_dir: str) -> list[str]:
         done = [n for n in self.fs.children(table_dir)
@@ -93,13 +95,13 @@ class IndexWarehouse:
     def entities(self) -> DataFrame:
         path = self._current(self.entity_dir)
         if path is None:
-            raise LookupError(f"entity table {self.model.entity_table} does not exist")
+            raise LookupError(f"entity table {self.model.items} does not exist")
         return self.spark.read.schema(self.entity_schema).parquet(path).select(*self.entity_schema.names)
 
     def measurements(self) -> DataFrame:
         path = self._current(self.data_dir)
         if path is None:
-            raise LookupError(f"measurement table {self.model.data_table} does not exist")
+            raise LookupError(f"measurement table {self.model.measurements} does not exist")
         return self.spark.read.schema(self.measurement_schema).parquet(path).select(*self.measurement_schema.names)
 
     # -- writes ------------------------------------------------------------------
@@ -112,8 +114,8 @@ class IndexWarehouse:
     def _write_measurements_version(self, df: DataFrame, load_id: str) -> str:
         path = self._next_version(self.data_dir, load_id)
         (W.conform_measurements(df, self.model)
-         .repartitionByRange(self.model.date_column, self.model.id_column)
-         .write.mode("errorifexists").partitionBy(self.model.date_column).parquet(path))
+         .repartitionByRange(self.model.month, self.model.item)
+         .write.mode("errorifexists").partitionBy(self.model.month).parquet(path))
         return path
 
     def _empty(self, schema: T.StructType) -> DataFrame:
@@ -148,9 +150,15 @@ class IndexWarehouse:
     def adopt(self, entities: DataFrame, measurements: DataFrame) -> None:
         """Register existing tables as the first versions of this warehouse."""
         load_id = _new_id()
+        self.fs.write_marker(f"{self.root}/_ADOPTED", load_id)
         self._write_entities(entities, load_id)
         self._write_measurements_version(measurements, load_id)
-        self._adopted = True
+
+    def has_unchecked_rows(self) -> bool:
+        """Whether adopted rows still await their foreign-key check, also after a restart."""
+        adopted, checked = f"{self.root}/_ADOPTED", f"{self.root}/_CHECKED"
+        return self.fs.exists(adopted) and not (
+            self.fs.exists(checked) and self.fs.read_marker(checked) == self.fs.read_marker(adopted))
 
     # -- loads ---------------------------------------------------------------------
 
@@ -176,7 +184,7 @@ class IndexWarehouse:
         target = self._current(self.data_dir)
         rows = self.spark.read.schema(self.measurement_schema).parquet(staged)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.model.date_column).parquet(target))
+         .partitionBy(self.model.month).parquet(target))
 
     def load(self, batch_entities: DataFrame, batch_measurements: DataFrame,
              on_stage: StageHook | None = None) -> LoadReport:
@@ -195,10 +203,10 @@ class IndexWarehouse:
         W.conform_measurements(batch_measurements, m).write.parquet(f"{batch_dir}/measurements")
         ents = self.spark.read.schema(self.entity_schema).parquet(f"{batch_dir}/entities")
         meas = self.spark.read.schema(self.measurement_schema).parquet(f"{batch_dir}/measurements")
-        id_keys, m_keys = [m.id_column], m.measurement_keys
+        id_keys, m_keys = m.item_key, m.measurement_key
 
-        bad = W.key_violations(ents, id_keys, m.entity_table, m.date_column, m.id_column).unionByName(
-            W.key_violations(meas, m_keys, m.data_table, m.date_column, m.id_column))
+        bad = W.key_violations(ents, id_keys, m.items, m.month, m.item).unionByName(
+            W.key_violations(meas, m_keys, m.measurements, m.month, m.item))
         if not bad.isEmpty():
             raise LoadRefused("batch keys repeat or are null")
         current_e = self.entities()
@@ -206,28 +214,30 @@ class IndexWarehouse:
         entities_after = W.upsert_frame(current_e, ents, id_keys)
         # Entities are never deleted, so rows loaded earlier keep their item.
         # Rows adopted from elsewhere are checked with the first batch.
-        unchecked = meas.unionByName(current_m) if self._adopted else meas
+        adopted = self.has_unchecked_rows()
+        unchecked = meas.unionByName(current_m) if adopted else meas
         if not W.orphan_measurements(unchecked, entities_after, m).isEmpty():
             raise LoadRefused("measurements name items missing from the entity table")
-        self._adopted = False
         hook("checked")
 
         # The touched months are bounded by the calendar, so broadcasting them
         # is safe; the semi join prunes the measurement table to those months
         # (dynamic partition pruning), for the counts and for the merge.
-        months = F.broadcast(meas.select(m.date_column).distinct())
-        old = current_m.join(months, m.date_column, "left_semi")
+        months = F.broadcast(meas.select(m.month).distinct())
+        old = current_m.join(months, m.month, "left_semi")
         e_counts = W.load_counts(current_e, ents, id_keys, W.entity_changed(m)).first()
         m_counts = W.load_counts(old, meas, m_keys, W.measurement_changed(m)).first()
 
         self._write_entities(entities_after, load_id)
+        if adopted:  # only now: the check counted on the batch's entities
+            self.fs.write_marker(f"{self.root}/_CHECKED", self.fs.read_marker(f"{self.root}/_ADOPTED"))
         hook("entities")
 
         merged = W.upsert_frame(old, meas, m_keys)
         self.fs.write_marker(f"{self.loads_dir}/{load_id}/_TABLE", self._current(self.data_dir).rsplit("/", 1)[-1])
         staged = f"{self.loads_dir}/{load_id}/measurements"
-        (merged.repartitionByRange(m.date_column, m.id_column)
-         .write.mode("errorifexists").partitionBy(m.date_column).parquet(staged))
+        (merged.repartitionByRange(m.month, m.item)
+         .write.mode("errorifexists").partitionBy(m.month).parquet(staged))
         hook("staged")
         self._apply_staged(staged)
         self.fs.write_marker(f"{self.loads_dir}/{load_id}/_APPLIED", load_id)
@@ -252,13 +262,17 @@ class IndexWarehouse:
         An entity takes its attributes from its remaining row with the latest date.
         """
         if order is not None:
-            rows = W.first_of_each_key(rows, self.model.measurement_keys, order)
+            rows = W.first_of_each_key(rows, self.model.measurement_key, order)
         path = new_work_dir(self.spark, "rows-to-load")
         rows.write.parquet(path)
         rows = self.spark.read.schema(rows.schema).parquet(path)
         return self.load(W.batch_entities(rows, self.model), W.batch_measurements(rows, self.model), on_stage)
 
 
+def _schema(columns: dict[str, str]) -> T.StructType:
+    return T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+
+
 def _version_number(name: str) -> int:
     """The number in a version folder's name, `v<number>-<load>`."""
     return int(name[1:].split("-")[0])

@@ -71,8 +71,9 @@ def test_raw_files_to_clean_rows_and_reports(spark, scratch):
     assert set(rejected) == {"2", "4"}
     assert rejected["2"]["row"]["item_desc"] is None
     assert rejected["4"]["row"]["item_index"] is None and rejected["4"]["reason"] != "Malformed row"
-    errors = {r["path"] for r in _report(f"{out}/file_errors_*")}
-    assert errors == {"/raw/c.zip!/bad.csv", "/raw/d.zip", "/raw/e.csv"}
+    errors = {r["path"]: r["error"] for r in _report(f"{out}/file_errors_*")}
+    assert set(errors) == {"/raw/c.zip!/bad.csv", "/raw/d.zip", "/raw/e.csv"}
+    assert "CRC" in errors["/raw/c.zip!/bad.csv"] and "can't decode" in errors["/raw/e.csv"]
     [summary] = _report(f"{out}/processing_summary_*")
     assert (summary["rows_read"], summary["rows_retained"], summary["rows_quarantined"]) == (5, 3, 2)
 

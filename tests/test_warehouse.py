@@ -5,12 +5,19 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from feedsmith.config import TableModel
+from feedsmith.config import MappedColumn, Warehouse
 from feedsmith.operators import warehouse as W
 from feedsmith.plans.warehouse import IndexWarehouse, LoadRefused
 
 # hourly readings would be another feed; here a station has a label and monthly levels
-MODEL = TableModel(entity_columns=(("label", "string"),), measurement_columns=(("level", "float"), ("samples", "int")))
+MODEL = Warehouse((
+    MappedColumn("MONTH", "date", "bigint", role="month", stored_as="date"),
+    MappedColumn("STATION", "item_id", "string", role="item"),
+    MappedColumn("LABEL", "label", "string", role="attribute", stored_as="VARCHAR"),
+    MappedColumn("OPERATOR", "operator", "string"),
+    MappedColumn("LEVEL", "level", "double", role="measure", stored_as="float"),
+    MappedColumn("SAMPLES", "samples", "int", role="measure"),
+), items="stations", measurements="levels")
 STATIONS = "item_id string, label string"
 LEVELS = "date date, item_id string, level double, samples int"
 MAY, JUNE = dt.date(2021, 5, 1), dt.date(2021, 6, 1)
@@ -62,7 +69,11 @@ def test_stored_orphan_stops_the_first_load(spark, wh):
     wh.adopt(spark.createDataFrame([("n1", "North")], STATIONS), spark.createDataFrame([(MAY, "lost", 1.0, 1)], LEVELS))
     with pytest.raises(LoadRefused):
         _load(spark, wh, [("n1", "North")], [(JUNE, "n1", 3.5, 9)])
-    _load(spark, wh, [("lost", "Found again")], [(JUNE, "n1", 3.5, 9)])
+    restarted = IndexWarehouse(spark, wh.root, MODEL)
+    with pytest.raises(LoadRefused):
+        _load(spark, restarted, [("n1", "North")], [(JUNE, "n1", 3.5, 9)])
+    _load(spark, restarted, [("lost", "Found again")], [(JUNE, "n1", 3.5, 9)])
+    assert not restarted.has_unchecked_rows()
     assert set(_levels(wh)) == {(MAY, "lost"), (JUNE, "n1")}
 
 

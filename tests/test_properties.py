@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from compare import spark_rows
 from feedsmith.operators import profiling, quality
+from feedsmith.plans import processing
 
 SCHEMA = ("source_file string, row_num long, date long, item_id string, item_desc string, "
           "item_index double, malformed boolean")
@@ -49,3 +50,8 @@ def test_sketch_exact_for_small_groups_and_close_for_large(spark):
     got = {r.g: r.n for r in profiling.approx_distinct(df, ["g"], df.v.cast("string"), "n").collect()}
     assert got["s"] == 50
     assert abs(got["l"] - 20000) <= 0.05 * 20000
+
+
+def test_rejected_lines_are_found_once_for_report_and_result(spark, sf0001):
+    plan = processing.quarantine_rows(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan

@@ -7,10 +7,11 @@ is staged and validated like a batch run and folded into state tables under
 
 - `lines/batch_id=N/`: the tagged lines of micro-batch N.  A replayed batch
   overwrites only its own partition, so no line is counted twice.
-- `first/date=D/`: the earliest valid line of each (date, item_id) seen so
-  far, by (source_file, row_num).  A batch rewrites only the months it
-  touches, via a staged copy; merging takes the minimum, so replays and
-  late-arriving earlier lines give the same state as one batch run.
+- `first/batch_id=N/`: the earliest valid line of each (date, item_id) seen so
+  far, by (source_file, row_num), for the months that batch N touches; merging
+  takes the minimum, so late-arriving earlier lines give the same state as one
+  batch run.  `months/batch_id=N/` then names, for every month, the batch that
+  wrote it last, so a batch writes its months once and stops nowhere half-way.
 - `items_staged/batch_id=N/` (with a warehouse): each item's latest month and
   description after batch N, used for entity upserts.
 - `counts/batch_id=N/`: running quarantine counts per reason after batch N,
@@ -35,8 +36,9 @@ from feedsmith.plans.warehouse import IndexWarehouse
 from feedsmith.sources.storage import Storage
 
 FILE_ROWS_SCHEMA = "file_id bigint, row_num bigint, cells array<string>"
+# `since` is the batch that brought the kept line, `version` the one that wrote the row.
 FIRST_SCHEMA = ("date bigint, item_id string, kept_file string, kept_row_num bigint, "
-                "item_desc string, item_index double")
+                "item_desc string, item_index double, since bigint, version bigint")
 
 
 class StreamingIngest:
@@ -63,11 +65,19 @@ class StreamingIngest:
     def counts_dir(self) -> str:
         return f"{self.state}/counts"
 
-    def first_state(self) -> DataFrame:
-        if not self.fs.exists(self.first_dir):
+    @property
+    def months_dir(self) -> str:
+        return f"{self.state}/months"
+
+    def first_state(self, before: int | None = None) -> DataFrame:
+        """The kept line of each key, after the last batch or the last one `before` a given one."""
+        latest = self._latest(self.months_dir, before)
+        months = self.spark.read.parquet(latest) if latest else None
+        versions = [] if months is None else [row.version for row in months.select("version").distinct().collect()]
+        if not versions:
             return self.spark.createDataFrame([], FIRST_SCHEMA)
-        return self.spark.read.schema(FIRST_SCHEMA).parquet(self.first_dir).select(
-            *[f.name for f in self.spark.createDataFrame([], FIRST_SCHEMA).schema])
+        rows = self.spark.read.schema(FIRST_SCHEMA).parquet(*[f"{self.first_dir}/batch_id={v}" for v in versions])
+        return rows.join(F.broadcast(months), ["date", "version"], "left_semi")  # bounded by the calendar
 
     def clean_rows(self) -> DataFrame:
         """The clean rows so far: one per key, the earliest valid line."""
@@ -92,20 +102,21 @@ class StreamingIngest:
 
     def counts(self) -> DataFrame:
         """Quarantine counts per reason after the last committed batch."""
-        latest = self._latest_counts(None)
+        latest = self._latest(self.counts_dir)
         if latest is None:
             return self.spark.createDataFrame([], "reason string, rows bigint")
         return self.spark.read.parquet(latest).filter(
             ~F.col("reason").startswith("#") & (F.col("rows") > 0)).select("reason", "rows")
 
-    def _latest_counts(self, before: int | None) -> str | None:
+    def _latest(self, folder: str, before: int | None = None) -> str | None:
+        """The newest complete snapshot in a folder with one for each batch."""
         ids = []
-        for name in self.fs.children(self.counts_dir):
-            if name.startswith("batch_id=") and self.fs.exists(f"{self.counts_dir}/{name}/_SUCCESS"):
+        for name in self.fs.children(folder):
+            if name.startswith("batch_id=") and self.fs.exists(f"{folder}/{name}/_SUCCESS"):
                 n = int(name.split("=", 1)[1])
                 if before is None or n < before:
                     ids.append(n)
-        return f"{self.counts_dir}/batch_id={max(ids)}" if ids else None
+        return f"{folder}/batch_id={max(ids)}" if ids else None
 
     # -- one micro-batch ---------------------------------------------------------
 
@@ -119,29 +130,30 @@ class StreamingIngest:
             tagged.drop("cell_count", "header_len").write.mode("overwrite").parquet(lines_path)
         lines = self.spark.read.parquet(lines_path)
 
-        # Merge the batch's first occurrences into the state, month by month.
-        # The merged months are staged before the state changes; a replay of
-        # this batch reuses that copy rather than a half-applied state.
-        staged = f"{self.state}/first_staged/batch_id={batch_id}"
-        changed_path = f"{self.state}/changed/batch_id={batch_id}"
-        if not (self.fs.exists(f"{staged}/_SUCCESS") and self.fs.exists(f"{changed_path}/_SUCCESS")):
-            cand = quality.first_occurrences(lines, cfg)
-            months = F.broadcast(cand.select("date").distinct())  # bounded by the calendar
-            old = self.first_state().join(months, "date", "left_semi")
-            merged = old.unionByName(cand.select(*old.columns)).groupBy("date", "item_id").agg(
-                F.min(F.struct("kept_file", "kept_row_num", "item_desc", "item_index")).alias("m")).select(
-                "date", "item_id", "m.kept_file", "m.kept_row_num", "m.item_desc", "m.item_index")
-            merged.write.mode("overwrite").parquet(staged)
-            merged = self.spark.read.parquet(staged)
-            changed = merged.join(old, ["date", "item_id", "kept_file", "kept_row_num"], "left_anti")
-            changed.write.mode("overwrite").parquet(changed_path)
-        merged = self.spark.read.parquet(staged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(self.first_dir))
-
+        self._merge_first(lines, batch_id)
         self._write_counts(lines, batch_id)
         if self.warehouse is not None:
-            self._upsert(self.spark.read.parquet(changed_path), batch_id)
+            merged = self.spark.read.schema(FIRST_SCHEMA).parquet(f"{self.first_dir}/batch_id={batch_id}")
+            self._upsert(merged.filter(F.col("since") == batch_id), batch_id)
+
+    def _merge_first(self, lines: DataFrame, batch_id: int) -> None:
+        """Merge the batch's first occurrences with the earlier ones of the months it touches."""
+        months_path = f"{self.months_dir}/batch_id={batch_id}"
+        if self.fs.exists(f"{months_path}/_SUCCESS"):
+            return
+        months = quality.valid_rows(lines).select("date").distinct()
+        old = self.first_state(batch_id).join(F.broadcast(months), "date", "left_semi")
+        line = ["kept_file", "kept_row_num", "item_desc", "item_index"]
+        new = quality.first_occurrences(lines, self.cfg).withColumn("since", F.lit(batch_id).cast("bigint"))
+        merged = (old.select("date", "item_id", F.struct(*line, "since").alias("old"))
+                  .join(new.select("date", "item_id", F.struct(*line, "since").alias("new")), ["date", "item_id"], "full")
+                  .select("date", "item_id", F.least("old", "new").alias("first")))
+        (merged.select("date", "item_id", "first.*", F.lit(batch_id).cast("bigint").alias("version"))
+         .write.mode("overwrite").parquet(f"{self.first_dir}/batch_id={batch_id}"))
+        owners = months.withColumn("version", F.lit(batch_id).cast("bigint"))
+        if latest := self._latest(self.months_dir, batch_id):
+            owners = self.spark.read.parquet(latest).join(months, "date", "left_anti").unionByName(owners)
+        owners.coalesce(1).write.mode("overwrite").parquet(months_path)
 
     def _write_counts(self, lines: DataFrame, batch_id: int) -> None:
         """Running counts: the previous snapshot plus this batch; '#valid' and
@@ -150,12 +162,12 @@ class StreamingIngest:
             return
         batch_counts = lines.groupBy(F.coalesce("reason", F.lit("#valid")).alias("reason")).agg(
             F.count(F.lit(1)).alias("rows"))
-        prev = self._latest_counts(batch_id)
+        prev = self._latest(self.counts_dir, batch_id)
         base = (self.spark.read.parquet(prev).filter(
             (F.col("reason") != DUPLICATE_REASON) & (F.col("reason") != "#keys"))
             if prev else self.spark.createDataFrame([], "reason string, rows bigint"))
         running = base.unionByName(batch_counts).groupBy("reason").agg(F.sum("rows").cast("bigint").alias("rows"))
-        keys = self.first_state().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("#keys").alias("reason"), "rows")
+        keys = self.first_state(batch_id + 1).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("#keys").alias("reason"), "rows")
         totals = running.unionByName(keys)
         valid = F.sum(F.when(F.col("reason") == "#valid", F.col("rows")).otherwise(0))
         nkeys = F.sum(F.when(F.col("reason") == "#keys", F.col("rows")).otherwise(0))

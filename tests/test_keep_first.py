@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from feedsmith.operators import quality
 
 COLUMNS = ("source_file string, row_num bigint, date bigint, item_id string, item_desc string, item_index double, "
@@ -18,3 +20,16 @@ def test_lines_are_dealt_out_before_they_are_sorted(spark):
     steps = re.findall(r"\b(Exchange|Sort) ", spark.createDataFrame(rows, COLUMNS).coalesce(1).transform(
         quality.first_occurrences)._jdf.queryExecution().executedPlan().toString())
     assert steps[-1] == "Exchange"  # the plan is printed from the result down to the input
+
+
+def test_many_tasks_sort_the_lines_even_of_a_single_key(spark):
+    """Their number holds where the session has few shuffle partitions, so that none gets a large part of the lines."""
+    lines = spark.range(20_000).select(
+        F.lit("a.csv").alias("source_file"), F.col("id").alias("row_num"), (202401 + F.col("id") % 2).alias("date"),
+        F.when(F.col("id") % 2 == 0, "tea").otherwise(F.col("id").cast("string")).alias("item_id"), F.lit("TEA").alias("item_desc"),
+        F.lit(1.0).alias("item_index"), F.lit(None).cast("string").alias("reason"))
+    first = quality.first_occurrences(lines)
+    tasks = first.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 10_001
+    assert len(tasks) == quality.PARTS > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert first.where("item_id = 'tea'").first().kept_row_num == 0
